@@ -1,0 +1,39 @@
+import pytest
+
+from demandcast.plans import preparation, reference_sql
+from tests.conftest import duck_for
+from tests.helpers import assert_same_rows
+
+EXACT = {
+    "land_sales_lines": reference_sql.LAND_SALES_LINES_SQL,
+    "land_weather_hours": reference_sql.LAND_WEATHER_HOURS_SQL,
+    "enrich_sales_with_weather": reference_sql.ENRICH_SALES_WITH_WEATHER_SQL,
+    "hourly_orders_with_weather": reference_sql.HOURLY_ORDERS_WITH_WEATHER_SQL,
+    "dedupe_sales_lines": reference_sql.DEDUPE_SALES_LINES_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(EXACT))
+def test_matches_duckdb(spark, small_dir, name):
+    got = getattr(preparation, name)(spark, small_dir)
+    want = duck_for(small_dir).execute(EXACT[name]).df()
+    assert_same_rows(got, want)
+
+
+def test_sales_quarantine_completes_input(spark, small_dir):
+    from demandcast.operators.landing import land_sales
+    from demandcast.sources.tables import read_sales
+
+    raw = read_sales(spark, small_dir)
+    landed = land_sales(raw)
+    assert landed.valid.count() + landed.quarantine.count() == raw.count()
+
+
+def test_enrich_row_law(spark, small_dir):
+    con = duck_for(small_dir)
+    expected = con.execute(
+        f"""SELECT sum(greatest(1, coalesce(k, 0))) FROM ({reference_sql.LANDED_SALES_SQL}) s
+        LEFT JOIN (SELECT hour_ts, count(*) k FROM ({reference_sql.LAND_WEATHER_HOURS_SQL}) w
+                   GROUP BY hour_ts) c ON s.hour_ts = c.hour_ts"""
+    ).fetchone()[0]
+    assert preparation.enriched_sales(spark, small_dir).count() == expected
