@@ -360,3 +360,39 @@ CATEGORY_WEATHER_CORRELATIONS_SQL = "\nUNION ALL\n".join(
 FROM {_ENRICHED} e WHERE product_category IS NOT NULL GROUP BY product_category"""
     for a in _CORR_VARS
 )
+
+
+def _rolled(source: str, by: str = "", exclusive: bool = False) -> str:
+    part = f"PARTITION BY {by}" if by else ""
+    frame = "24 PRECEDING AND 1 PRECEDING" if exclusive else "23 PRECEDING AND CURRENT ROW"
+    return f"""
+SELECT *, lag(orders) OVER (w) AS orders_lag_1h,
+       CASE WHEN count(orders) OVER (w ROWS BETWEEN {frame}) = 24
+            THEN avg(orders) OVER (w ROWS BETWEEN {frame}) END AS orders_mean_24h
+FROM ({source}) s
+WINDOW w AS ({part} ORDER BY hour_ts)
+"""
+
+
+FOREST_INPUT_FEATURES_SQL = f"""
+SELECT hour_ts, temperature_C, rain_mm, cloud_cover_pct, wind_speed_kmh,
+       CAST(hour(hour_ts) AS INTEGER) AS hour_of_day,
+       CAST(isodow(hour_ts) - 1 AS INTEGER) AS day_of_week,
+       CASE WHEN isodow(hour_ts) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+       orders_lag_1h, orders_mean_24h, orders
+FROM ({_rolled(HOURLY_ORDERS_WITH_WEATHER_SQL)}) r
+WHERE orders_lag_1h IS NOT NULL AND orders_mean_24h IS NOT NULL
+"""
+
+ORDERS_TIME_SPLIT_SQL = f"""
+SELECT hour_ts,
+       CASE WHEN row_number() OVER (ORDER BY hour_ts DESC) <= ceil(count(*) OVER () * 2 / 10)
+            THEN 'test' ELSE 'train' END AS split
+FROM ({FOREST_INPUT_FEATURES_SQL}) f
+"""
+
+STORE_ROLLING_ORDERS_SQL = f"""
+SELECT store_id, hour_ts, orders, orders_lag_1h, orders_mean_24h
+FROM ({_rolled(HOURLY_ORDERS_BY_STORE_SQL, by='store_id')}) r
+WHERE orders_lag_1h IS NOT NULL AND orders_mean_24h IS NOT NULL
+"""
