@@ -43,27 +43,28 @@ def hourly_orders_by_store(enriched: DataFrame) -> DataFrame:
     )
 
 
-def hourly_category_counts(enriched: DataFrame) -> DataFrame:
+def hourly_category_counts(enriched: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Demand per hour and category (byte-for-byte spelling), mean weather, calendar parts.
 
-    ``demand`` counts rows with a product id.
+    ``demand`` counts rows with a product id.  ``by`` adds leading keys, such
+    as a split label, so several parts are counted in one aggregation.
     """
     counts = (
         enriched.filter(F.col("hour_ts").isNotNull() & F.col("product_category").isNotNull())
-        .groupBy("hour_ts", "product_category")
+        .groupBy(*by, "hour_ts", "product_category")
         .agg(F.count("product_id").alias("demand"), *_weather_means())
     )
     return counts.withColumns(calendar_parts(F.col("hour_ts")))
 
 
-def hourly_weather_features(counts: DataFrame) -> DataFrame:
+def hourly_weather_features(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per-hour feature row: unweighted mean of the category groups' weather means.
 
     A category with one line weighs as much as one with a hundred, as the
     two-level grouping of the demand model has it.
     """
     return (
-        counts.groupBy("hour_ts")
+        counts.groupBy(*by, "hour_ts")
         .agg(*[F.avg(F.col(w)).alias(w) for w in WEATHER])
         .withColumns(calendar_parts(F.col("hour_ts")))
     )
@@ -83,7 +84,9 @@ def category_list(counts: DataFrame) -> list[str]:
     return sorted((r[0] for r in rows), key=lambda s: s.encode("utf-8"))
 
 
-def demand_table(counts: DataFrame, categories: list[str] | None = None) -> DataFrame:
+def demand_table(
+    counts: DataFrame, categories: list[str] | None = None, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Long, zero-filled hour x category demand next to the hour's features.
 
     Every hour of ``hourly_weather_features`` gets one row per category in
@@ -94,12 +97,13 @@ def demand_table(counts: DataFrame, categories: list[str] | None = None) -> Data
     """
     if categories is None:
         categories = category_list(counts)
-    features = hourly_weather_features(counts)
+    features = hourly_weather_features(counts, by)
     grid = features.withColumn(
         "product_category", F.explode(F.array(*[F.lit(c) for c in categories]).cast("array<string>"))
     )
-    observed = counts.select("hour_ts", "product_category", "demand")
-    return grid.join(observed, ["hour_ts", "product_category"], "left").select(
+    observed = counts.select(*by, "hour_ts", "product_category", "demand")
+    return grid.join(observed, [*by, "hour_ts", "product_category"], "left").select(
+        *by,
         "hour_ts",
         "product_category",
         F.coalesce(F.col("demand"), F.lit(0).cast("bigint")).alias("demand"),
