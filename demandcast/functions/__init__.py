@@ -17,6 +17,7 @@ from demandcast.functions.numbers import (
     text_number_is_valid,
 )
 from demandcast.functions.parsing import (
+    sale_hour,
     sale_timestamp,
     valid_time_of_day,
     weather_hour,
@@ -34,6 +35,7 @@ __all__ = [
     "locale_double",
     "nan_to_null",
     "round_tenth",
+    "sale_hour",
     "sale_timestamp",
     "text_number_is_valid",
     "valid_time_of_day",

@@ -12,10 +12,12 @@ DAYPARTS = (("morning", 7, 11), ("afternoon", 12, 17), ("evening", 18, 22))
 
 
 def floor_hour(ts: Column) -> Column:
-    """Truncate a timestamp_ntz to the start of its hour, without time-zone arithmetic."""
-    return F.make_timestamp_ntz(
-        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
-    )
+    """Truncate a timestamp_ntz to the start of its hour, without time-zone arithmetic.
+
+    ``date_trunc`` would go through the session time zone and can move an
+    hour that does not exist there; this adds whole hours to midnight.
+    """
+    return F.timestamp_add("HOUR", F.hour(ts), F.to_date(ts).cast("timestamp_ntz"))
 
 
 def day_of_week(ts: Column) -> Column:

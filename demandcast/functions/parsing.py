@@ -5,46 +5,48 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A time of day as the tills mean to write it: H:MM:SS or HH:MM:SS.
-_TIME_OF_DAY = r"^([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
+# A time of day as the tills mean to write it: H:MM:SS or HH:MM:SS, with
+# hours 0-23 and minutes and seconds 0-59, checked by the pattern alone.
+_TIME_OF_DAY = r"^([0-9]|[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 # The weather export's hour: yyyy-MM-ddTHH:mm.
 _EXPORT_HOUR = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
 
 
-def _time_part(time_text: Column, group: int) -> Column:
-    return F.regexp_extract(F.trim(time_text), _TIME_OF_DAY, group).cast("int")
-
-
 def valid_time_of_day(time_text: Column) -> Column:
     """True when the text, without surrounding spaces, is a real time of day.
 
     Hours run 0-23, minutes and seconds 0-59; ``24:00:00``, ``12:61:30``,
     ``08:15`` and ``10.45.00`` are not times.  NULL text gives False.
     """
-    trimmed = F.trim(time_text)
-    shaped = F.coalesce(trimmed.rlike(_TIME_OF_DAY), F.lit(False))
-    return shaped & (
-        (_time_part(time_text, 1) <= 23)
-        & (_time_part(time_text, 2) <= 59)
-        & (_time_part(time_text, 3) <= 59)
-    )
+    return F.coalesce(F.trim(time_text).rlike(_TIME_OF_DAY), F.lit(False))
+
+
+def _time_parts(time_text: Column) -> tuple[Column, Column, Column]:
+    parts = F.split(F.trim(time_text), ":")
+    return tuple(parts.getItem(i).cast("int") for i in range(3))
 
 
 def sale_timestamp(date_col: Column, time_text: Column) -> Column:
     """Local sale moment (timestamp without zone) from a date and a time-of-day text.
 
     NULL unless the date is present and the time passes ``valid_time_of_day``.
+    Built as midnight plus whole seconds, integer arithmetic without zones.
     """
+    h, m, s = _time_parts(time_text)
+    midnight = date_col.cast("timestamp_ntz")
+    return F.when(
+        date_col.isNotNull() & valid_time_of_day(time_text),
+        F.timestamp_add("SECOND", h * 3600 + m * 60 + s, midnight),
+    )
+
+
+def sale_hour(date_col: Column, time_text: Column) -> Column:
+    """Start of the sale's hour, the same as flooring ``sale_timestamp``."""
+    h, _, _ = _time_parts(time_text)
+    midnight = date_col.cast("timestamp_ntz")
     return F.when(
         date_col.isNotNull() & valid_time_of_day(time_text),
-        F.make_timestamp_ntz(
-            F.year(date_col),
-            F.month(date_col),
-            F.dayofmonth(date_col),
-            _time_part(time_text, 1),
-            _time_part(time_text, 2),
-            _time_part(time_text, 3),
-        ),
+        F.timestamp_add("HOUR", h, midnight),
     )
 
 

@@ -14,9 +14,13 @@ from demandcast.columns import (
     WEATHER_RENAMES,
     WEATHER_TEXT_NUMBERS,
 )
-from demandcast.functions.calendar import floor_hour
 from demandcast.functions.numbers import locale_double, nan_to_null, text_number_is_valid
-from demandcast.functions.parsing import sale_timestamp, valid_time_of_day, weather_hour
+from demandcast.functions.parsing import (
+    sale_hour,
+    sale_timestamp,
+    valid_time_of_day,
+    weather_hour,
+)
 
 
 class Landed(NamedTuple):
@@ -39,11 +43,9 @@ def land_sales(sales: DataFrame) -> Landed:
     the hour).  Repeated lines stay repeated; no text is folded.
     """
     ok = sales_line_is_valid(sales)
-    sold_at = sale_timestamp(F.col("transaction_date"), F.col("transaction_time"))
-    valid = (
-        sales.filter(ok)
-        .withColumn("sold_at", sold_at)
-        .withColumn("hour_ts", floor_hour(F.col("sold_at")))
+    date, time = F.col("transaction_date"), F.col("transaction_time")
+    valid = sales.filter(ok).withColumns(
+        {"sold_at": sale_timestamp(date, time), "hour_ts": sale_hour(date, time)}
     )
     quarantine = sales.filter(~ok).select(*SALES_COLUMNS)
     return Landed(valid, quarantine)

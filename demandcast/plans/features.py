@@ -9,7 +9,9 @@ from demandcast.columns import FOREST_WEATHER
 from demandcast.functions.calendar import is_weekend
 from demandcast.operators import hourly as H
 from demandcast.operators.series import chronological_split, lag_and_rolling_mean
-from demandcast.plans.preparation import enriched_sales
+from demandcast.plans.preparation import enriched_sales, hourly_orders_with_weather
+from demandcast.session import output_path
+from demandcast.sources.sinks import write_and_read
 
 FOREST_FEATURES = (
     *FOREST_WEATHER,
@@ -54,8 +56,12 @@ def orders_features(
 
 
 def forest_input_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature table of the orders forecast, one row per hour from the 24th on."""
-    return orders_features(H.hourly_orders(enriched_sales(spark, data_dir)))
+    """Feature table of the orders forecast, one row per hour from the 24th on.
+
+    Reads the written hourly orders table, so the row-ordered steps scan a
+    table of hours rather than re-aggregating the sales lines.
+    """
+    return orders_features(hourly_orders_with_weather(spark, data_dir))
 
 
 def orders_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +70,23 @@ def orders_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return chronological_split(features, "hour_ts").select("hour_ts", "split")
 
 
-def store_rolling_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-shop hourly orders with previous-row orders and a 24-row mean."""
-    by_store = H.hourly_orders_by_store(enriched_sales(spark, data_dir))
+def written_orders_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-shop hourly orders table, written once and read back."""
+    return write_and_read(
+        spark,
+        H.hourly_orders_by_store(enriched_sales(spark, data_dir)),
+        output_path(spark, data_dir, "hourly/orders_by_store"),
+    )
+
+
+def rolling_store_orders(by_store: DataFrame) -> DataFrame:
+    """Per-shop previous-row orders and 24-row mean; each shop's first 23 rows dropped."""
     rolled = lag_and_rolling_mean(
         by_store, "hour_ts", "orders", "orders_lag_1h", "orders_mean_24h", n=24, by=["store_id"]
     ).filter(F.col("orders_lag_1h").isNotNull() & F.col("orders_mean_24h").isNotNull())
     return rolled.select("store_id", "hour_ts", "orders", "orders_lag_1h", "orders_mean_24h")
+
+
+def store_rolling_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-shop hourly orders with previous-row orders and a 24-row mean."""
+    return rolling_store_orders(written_orders_by_store(spark, data_dir))
