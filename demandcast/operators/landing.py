@@ -59,15 +59,20 @@ def weather_row_is_valid():
     return ok
 
 
-def parse_weather(export: DataFrame) -> DataFrame:
-    """Typed, renamed weather columns of export rows (no validity filter)."""
+def parsed_weather_columns() -> list:
+    """``hour_ts`` and the five typed, renamed weather columns of an export row."""
     cols = [weather_hour(F.col("time")).alias("hour_ts")]
     for raw, ours in WEATHER_RENAMES.items():
         if raw in WEATHER_TEXT_NUMBERS:
             cols.append(locale_double(F.col(raw)).alias(ours))
         else:
             cols.append(nan_to_null(F.col(raw)).alias(ours))
-    return export.select(*cols)
+    return cols
+
+
+def parse_weather(export: DataFrame) -> DataFrame:
+    """Typed, renamed weather columns of export rows (no validity filter)."""
+    return export.select(*parsed_weather_columns())
 
 
 def land_weather(export: DataFrame) -> Landed:
