@@ -182,3 +182,27 @@ def variety_pivot_weather_key(variety: DataFrame, categories=CORE_CATEGORIES) ->
     wide = complete.groupBy(*keys).agg(*per_category).fillna(0, subset=variety_columns(categories))
     total = sum((F.col(n) for n in variety_columns(categories)), F.lit(0).cast("bigint"))
     return wide.withColumn("total_unique_products", total)
+
+
+def approx_hourly_variety(enriched: DataFrame, rsd: float = 0.05) -> DataFrame:
+    """Estimated distinct products per date, hour of day and category, exact mean weather.
+
+    ``approx_count_distinct`` keeps a fixed-size HyperLogLog++ sketch per
+    group instead of the set of names, so neither the partial nor the final
+    aggregation grows with the number of distinct products.  The estimate
+    is capped by the group's non-null name count, which a distinct count
+    can never exceed.
+    """
+    estimate = F.approx_count_distinct("product_detail", rsd)
+    return (
+        enriched.filter(F.col("hour_ts").isNotNull() & F.col("product_category").isNotNull())
+        .groupBy(
+            F.to_date("hour_ts").alias("sale_date"),
+            F.hour("hour_ts").alias("hour_of_day"),
+            "product_category",
+        )
+        .agg(
+            F.least(estimate, F.count("product_detail")).cast("bigint").alias("approx_variety"),
+            *_weather_means(),
+        )
+    )

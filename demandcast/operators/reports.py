@@ -182,3 +182,53 @@ def preview(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
     head = df.orderBy(F.col(order_by).asc()).limit(n)
     position = F.row_number().over(Window.orderBy(F.col(order_by).asc())) - 1
     return head.select(position.cast("int").alias("position"), *df.columns)
+
+
+def approx_top_products(
+    enriched: DataFrame,
+    categories=CORE_CATEGORIES,
+    k: int = 5,
+    candidates: int = 50,
+    max_items_tracked: int = 10000,
+) -> DataFrame:
+    """Estimated ``k`` most sold products per core category from a frequent-items sketch.
+
+    ``approx_top_k`` keeps a bounded frequent-items sketch per category
+    (``max_items_tracked`` counters), merged across tasks like any partial
+    aggregate, so no task ever holds one counter per product.  Each count
+    is off by at most about 3.5 / ``max_items_tracked`` of the category's
+    lines, and is exact while a category has fewer distinct products than
+    the sketch tracks.  The sketch reports ``candidates`` items, which are
+    re-ranked by estimate then name so ties break as in ``top_products``.
+    """
+    counted = enriched.filter(
+        F.col("product_category").isin(*categories) & F.col("product_detail").isNotNull()
+    )
+    sketched = counted.groupBy("product_category").agg(
+        F.expr(
+            f"approx_top_k(product_detail, {int(candidates)}, {int(max_items_tracked)})"
+        ).alias("items")
+    )
+    ranked = sketched.select(
+        "product_category",
+        F.posexplode(
+            F.slice(
+                F.sort_array(
+                    F.transform(
+                        "items",
+                        lambda it: F.struct(
+                            (-it["count"]).alias("neg"), it["item"].alias("product_detail")
+                        ),
+                    )
+                ),
+                1,
+                k,
+            )
+        ).alias("pos", "entry"),
+    )
+    return ranked.select(
+        "product_category",
+        (F.col("pos") + 1).cast("int").alias("rank"),
+        F.col("entry.product_detail").alias("product_detail"),
+        (-F.col("entry.neg")).cast("bigint").alias("est_sales"),
+    )

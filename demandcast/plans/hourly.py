@@ -73,3 +73,8 @@ def daypart_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_orders_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five earliest rows of the written hourly orders table."""
     return R.preview(_hourly_orders(spark, data_dir), "hour_ts", 5)
+
+
+def approx_hourly_variety(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-estimated distinct products per date, hour of day and category."""
+    return H.approx_hourly_variety(enriched_sales(spark, data_dir))

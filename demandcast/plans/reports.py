@@ -55,3 +55,8 @@ def product_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, Pearson correlations of temperature, rain and cloud cover."""
     return R.category_weather_corr(enriched_sales(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-estimated five most sold products per core category."""
+    return R.approx_top_products(enriched_sales(spark, data_dir))
