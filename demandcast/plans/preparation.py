@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 from demandcast.operators.enrich import join_weather
 from demandcast.operators.hourly import hourly_orders
 from demandcast.operators.landing import dedupe_sales, land_sales, land_weather
+from demandcast.columns import ENRICHED_COLUMNS
 from demandcast.session import output_path
-from demandcast.sources.sinks import write_and_read, write_table
+from demandcast.sources.sinks import table_is_complete, write_and_read, write_table
 from demandcast.sources.tables import read_sales, read_weather_export
 
+# Session setting: when "true", jobs read the enriched table that
+# ``enrich_sales_with_weather`` wrote instead of joining the raw inputs
+# again.  The refresh job turns it on after writing that table.
+REUSE_ENRICHED_CONF = "demandcast.enriched.reuse"
+
 
 def landed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_sales(read_sales(spark, data_dir)).valid
@@ -28,7 +34,15 @@ def landed_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid sales lines with the weather of their hour (not written)."""
+    """Valid sales lines with the weather of their hour.
+
+    Joined from the raw inputs, or, when ``demandcast.enriched.reuse`` is
+    on and a committed enriched table exists, read from that table.
+    """
+    if spark.conf.get(REUSE_ENRICHED_CONF, "false") == "true":
+        path = output_path(spark, data_dir, "enriched/sales")
+        if table_is_complete(spark, path):
+            return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
     return join_weather(landed_sales(spark, data_dir), landed_weather(spark, data_dir))
 
 

@@ -3,9 +3,10 @@
 Steps run in dependency order.  Jobs that store their own table (landing,
 enrichment, the hourly table, the demand and variety predictions) return
 the written rows; the other outputs are written here under ``outputs/``.
-Every write overwrites, so a rerun replaces earlier outputs, while the
-saved train/test splits are reused by the forecast jobs as they always
-are.  Row counts come from the written tables, whose Parquet footers hold
+Once the enriched table is written, the later steps read it instead of
+joining the raw inputs again.  Every write overwrites, so a rerun replaces
+earlier outputs, while the saved train/test splits are reused by the
+forecast jobs as they always are.  Row counts come from the written tables, whose Parquet footers hold
 them.
 """
 
@@ -16,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.plans import demand, orders, preparation, reports, variety
+from demandcast.plans.preparation import REUSE_ENRICHED_CONF
 from demandcast.session import output_path
 from demandcast.sources.sinks import write_and_read
 
@@ -40,9 +42,20 @@ STEPS: tuple[tuple[str, Job, bool], ...] = (
 def refresh_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every output in order; one row per output with the rows written."""
     written: list[tuple[str, int]] = []
-    for name, job, writes_itself in STEPS:
-        result = job(spark, data_dir)
-        if not writes_itself:
-            result = write_and_read(spark, result, output_path(spark, data_dir, f"outputs/{name}"))
-        written.append((name, result.count()))
+    before = spark.conf.get(REUSE_ENRICHED_CONF, None)
+    spark.conf.set(REUSE_ENRICHED_CONF, "false")
+    try:
+        for name, job, writes_itself in STEPS:
+            result = job(spark, data_dir)
+            if not writes_itself:
+                path = output_path(spark, data_dir, f"outputs/{name}")
+                result = write_and_read(spark, result, path)
+            written.append((name, result.count()))
+            if name == "enrich_sales_with_weather":
+                spark.conf.set(REUSE_ENRICHED_CONF, "true")
+    finally:
+        if before is None:
+            spark.conf.unset(REUSE_ENRICHED_CONF)
+        else:
+            spark.conf.set(REUSE_ENRICHED_CONF, before)
     return spark.createDataFrame(written, "output string, rows bigint")
