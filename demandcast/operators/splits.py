@@ -21,9 +21,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.operators.series import test_count
+from demandcast.operators.series import test_count_of
 
 PREFIX_BITS = 20
+COARSE_BITS = 10
 HASH = "_split_hash"
 
 
@@ -36,6 +37,15 @@ def _prefix(h: Column) -> Column:
     return F.shiftright(h, 64 - PREFIX_BITS)
 
 
+def _bucket_of_cut(buckets: list[tuple[int, int]], k: int, before: int) -> tuple[int, int]:
+    """(bucket, rows before it) of the bucket where the running count reaches ``k``."""
+    for bucket, rows in sorted(buckets):
+        if before + rows >= k:
+            return bucket, before
+        before += rows
+    raise ValueError("the cut lies beyond the counted rows")
+
+
 def seeded_split(
     df: DataFrame,
     key_cols: Sequence[str],
@@ -53,38 +63,47 @@ def seeded_split(
     histogram = hashed.groupBy(_prefix(F.col(HASH)).alias("_prefix")).agg(
         F.count(F.lit(1)).alias("_rows")
     )
-    # One small job finds the bucket holding the cut: the histogram has at
-    # most 2**PREFIX_BITS rows whatever the input size.
-    before = Window.orderBy("_prefix").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    running = histogram.withColumns(
-        {
-            "_before": F.coalesce(F.sum("_rows").over(before), F.lit(0)),
-            "_k": test_count(F.sum("_rows").over(everything), test_fraction),
-        }
-    )
-    cut_row = (
-        running.filter(
-            (F.col("_before") < F.col("_k")) & (F.col("_before") + F.col("_rows") >= F.col("_k"))
-        )
-        .select("_prefix", "_before", "_k")
-        .first()
-    )
-    if cut_row is None:
-        return hashed.withColumn("split", F.lit("train")).drop(HASH)
-    k = cut_row["_k"]
-    cut_prefix, taken_before = cut_row["_prefix"], cut_row["_before"]
+    # The histogram has at most 2**PREFIX_BITS rows whatever the input size.
+    # It is walked in two steps, so the driver only ever sees two lists of at
+    # most 2**COARSE_BITS counts: coarse buckets first, then the fine
+    # buckets inside the coarse bucket that holds the cut.
+    histogram = histogram.persist()
+    try:
+        fine_bits = PREFIX_BITS - COARSE_BITS
+        coarse = [
+            (r["_c"], r["_rows"])
+            for r in histogram.groupBy(F.shiftright("_prefix", fine_bits).alias("_c"))
+            .agg(F.sum("_rows").alias("_rows"))
+            .collect()
+        ]
+        n = sum(rows for _, rows in coarse)
+        k = test_count_of(n, test_fraction)
+        if k == 0:
+            return hashed.withColumn("split", F.lit("train")).drop(HASH)
+        cut_coarse, before_coarse = _bucket_of_cut(coarse, k, 0)
+        fine = [
+            (r["_prefix"], r["_rows"])
+            for r in histogram.filter(F.shiftright("_prefix", fine_bits) == cut_coarse)
+            .select("_prefix", "_rows")
+            .collect()
+        ]
+        cut_prefix, taken_before = _bucket_of_cut(fine, k, before_coarse)
+    finally:
+        histogram.unpersist()
     need = k - taken_before
 
-    # Distinct keys of the cut bucket, in (hash, key) order, with their copy counts.
+    # Distinct keys of the cut bucket, in (hash, key) order, with their copy
+    # counts.  The key columns travel as one struct, whose equality and
+    # grouping treat NULL fields as equal, so copies with NULLs match.
     in_cut = F.col("_p") == cut_prefix
+    key = F.struct(*[F.col(c) for c in key_cols]).alias("_key")
     cut_keys = (
         hashed.withColumn("_p", _prefix(F.col(HASH)))
         .filter(in_cut)
-        .groupBy(HASH, *key_cols)
+        .groupBy(HASH, key)
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
-    order = Window.orderBy(HASH, *key_cols).rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.orderBy(HASH, "_key").rowsBetween(Window.unboundedPreceding, -1)
     cut_keys = cut_keys.withColumn(
         "_take",
         F.greatest(
@@ -96,39 +115,47 @@ def seeded_split(
         ),
     ).filter(F.col("_take") > 0)
 
-    # Rows of the cut bucket get their key's quota; a task takes copies in its
-    # own order, and a per-task count table spreads the quota over tasks.
+    # Rows outside the cut bucket are decided by their prefix alone: no join,
+    # so the big table is only filtered, never shuffled.
     prefixed = hashed.withColumn("_p", _prefix(F.col(HASH)))
-    marked = prefixed.join(
-        cut_keys.select(HASH, *key_cols, "_take", "_copies"), [HASH, *key_cols], "left"
+    outside = prefixed.filter(~in_cut).withColumn(
+        "split", F.when(F.col("_p") < F.lit(cut_prefix), "test").otherwise("train")
+    )
+    # Rows of the cut bucket get their key's quota; a task takes copies in
+    # its own order, and a per-task count table spreads the quota over tasks.
+    keys = [HASH, "_key"]
+    inside = (
+        prefixed.filter(in_cut)
+        .withColumn("_key", key)
+        .join(cut_keys.select(*keys, "_take", "_copies"), keys, "left")
+    )
+    shared = F.col("_take").isNotNull() & (F.col("_take") < F.col("_copies"))
+    whole = inside.filter(~shared).withColumn(
+        "split", F.when(F.col("_take").isNotNull(), "test").otherwise("train")
     )
     task = F.spark_partition_id()
-    local = Window.partitionBy(HASH, *key_cols, "_task").orderBy(F.monotonically_increasing_id())
+    local = Window.partitionBy(*keys, "_task").orderBy(F.monotonically_increasing_id())
     cut_rows = (
-        marked.filter(in_cut & F.col("_take").isNotNull() & (F.col("_take") < F.col("_copies")))
+        inside.filter(shared)
         .withColumn("_task", task)
         .withColumn("_local", F.row_number().over(local) - 1)
     )
-    per_task = cut_rows.groupBy(HASH, *key_cols, "_task").agg(F.count(F.lit(1)).alias("_n"))
-    tasks_before = Window.partitionBy(HASH, *key_cols).orderBy("_task").rowsBetween(
+    per_task = cut_rows.groupBy(*keys, "_task").agg(F.count(F.lit(1)).alias("_n"))
+    tasks_before = Window.partitionBy(*keys).orderBy("_task").rowsBetween(
         Window.unboundedPreceding, -1
     )
     per_task = per_task.withColumn(
         "_task_offset", F.coalesce(F.sum("_n").over(tasks_before), F.lit(0))
     ).drop("_n")
-    partial = cut_rows.join(per_task, [HASH, *key_cols, "_task"]).withColumn(
+    partial = cut_rows.join(per_task, [*keys, "_task"]).withColumn(
         "split",
         F.when(F.col("_task_offset") + F.col("_local") < F.col("_take"), "test").otherwise(
             "train"
         ),
     )
-    whole = marked.filter(
-        ~(in_cut & F.col("_take").isNotNull() & (F.col("_take") < F.col("_copies")))
-    ).withColumn(
-        "split",
-        F.when(F.col("_p") < cut_prefix, "test")
-        .when(in_cut & F.col("_take").isNotNull(), "test")
-        .otherwise("train"),
-    )
     columns = [*df.columns, "split"]
-    return whole.select(*columns).unionByName(partial.select(*columns))
+    return (
+        outside.select(*columns)
+        .unionByName(whole.select(*columns))
+        .unionByName(partial.select(*columns))
+    )

@@ -26,9 +26,25 @@ def _typed(df: DataFrame, schema) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread_over_cores(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df``, spread round-robin over the session's cores when its scan has fewer splits.
+
+    A Parquet split cannot be smaller than a row group, so a small file of
+    a few large row groups leaves most cores idle during per-line parsing,
+    hashing and aggregation.  A large input already has more splits than
+    cores and is returned untouched, so it is never shuffled for this.
+    Filters and column pruning still reach the scan below the exchange.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw till lines (``shop_sales``), eleven typed columns."""
-    return _typed(spark.read.parquet(table_path(data_dir, "shop_sales")), SALES_SCHEMA)
+    raw = _typed(spark.read.parquet(table_path(data_dir, "shop_sales")), SALES_SCHEMA)
+    return spread_over_cores(spark, raw)
 
 
 def read_weather_export(spark: SparkSession, data_dir: str) -> DataFrame:

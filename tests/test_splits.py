@@ -73,3 +73,19 @@ def test_seeded_split_with_copies(spark):
     counts = {r.split: r["count"] for r in out.groupBy("split").count().collect()}
     assert counts["test"] == 200 and counts["train"] == 800
     assert out.count() == 1000
+
+
+def test_exact_size_with_null_keys_in_cut_bucket(spark):
+    """Copies whose key holds NULLs still count toward the exact test size."""
+    from demandcast.operators.splits import seeded_split
+
+    rows = [(i % 3, None if i % 2 else "x", None) for i in range(37)]
+    df = spark.createDataFrame(rows, "a int, b string, c double").repartition(5)
+    out = seeded_split(df, ["a", "b", "c"], 42, 0.2)
+    assert out.count() == 37
+    assert out.filter("split = 'test'").count() == 8
+    again = seeded_split(df.repartition(2), ["a", "b", "c"], 42, 0.2)
+    per_key = lambda d: sorted(
+        tuple(r) for r in d.filter("split = 'test'").groupBy("a", "b", "c").count().collect()
+    )
+    assert per_key(out) == per_key(again)
