@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Overwrite a Parquet table; a rerun replaces the earlier output."""
+    """Overwrite a Parquet table; a rerun replaces the earlier output.
+
+    A partitioned table is first rebalanced on its partition columns: AQE
+    splits hot values and merges small ones to the advisory partition size,
+    so each value lands in a few well-sized files instead of one small file
+    from every task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
