@@ -9,7 +9,7 @@ from demandcast.columns import CORE_CATEGORIES, SALES_COLUMNS, WEATHER, WEATHER_
 from demandcast.operators.landing import parse_weather, sales_line_is_valid, weather_row_is_valid
 
 
-def _checks_to_rows(totals: DataFrame, names: list[str], value_name: str) -> DataFrame:
+def _defect_counts_to_rows(totals: DataFrame, names: list[str], value_name: str) -> DataFrame:
     """Turn a one-row table of named totals into one row per check."""
     return totals.unpivot([], names, "check", value_name).select(
         "check", F.coalesce(F.col(value_name), F.lit(0)).cast("bigint").alias(value_name)
@@ -71,8 +71,8 @@ def sales_quality(sales: DataFrame, categories=CORE_CATEGORIES) -> DataFrame:
     )
     names = row_names[:1] + ["repeated_lines"] + row_names[1:]
     parts = [
-        _checks_to_rows(per_row, row_names, "lines"),
-        _checks_to_rows(repeats, ["repeated_lines"], "lines"),
+        _defect_counts_to_rows(per_row, row_names, "lines"),
+        _defect_counts_to_rows(repeats, ["repeated_lines"], "lines"),
     ]
     return _ordered(parts, names, "lines")
 
@@ -116,9 +116,9 @@ def weather_quality(export: DataFrame) -> DataFrame:
     hour_names = ["hours", "repeated_hours", "revised_hours", "missing_hours"]
     names = ["rows", "invalid_rows", *hour_names, *null_names, "comma_decimals"]
     parts = [
-        _checks_to_rows(rows, ["rows", "invalid_rows", "comma_decimals"], "n"),
-        _checks_to_rows(hours, hour_names, "n"),
-        _checks_to_rows(nulls, null_names, "n"),
+        _defect_counts_to_rows(rows, ["rows", "invalid_rows", "comma_decimals"], "n"),
+        _defect_counts_to_rows(hours, hour_names, "n"),
+        _defect_counts_to_rows(nulls, null_names, "n"),
     ]
     return _ordered(parts, names, "n")
 
