@@ -396,3 +396,23 @@ SELECT store_id, hour_ts, orders, orders_lag_1h, orders_mean_24h
 FROM ({_rolled(HOURLY_ORDERS_BY_STORE_SQL, by='store_id')}) r
 WHERE orders_lag_1h IS NOT NULL AND orders_mean_24h IS NOT NULL
 """
+
+
+def _split_sizes(dataset: str, table_sql: str) -> str:
+    """all / train / test row counts of a table whose test part is ceil(0.2 * all) rows."""
+    return f"""
+SELECT '{dataset}' AS dataset, s.split,
+       CAST(CASE s.split WHEN 'all' THEN n WHEN 'test' THEN t ELSE n - t END AS BIGINT) AS rows
+FROM (SELECT n, CAST(ceil(n * 2 / 10.0) AS BIGINT) AS t
+      FROM (SELECT count(*) AS n FROM ({table_sql}) x) c) k,
+     (VALUES ('all'), ('train'), ('test')) s(split)
+"""
+
+
+SPLIT_OVERVIEW_SQL = "\nUNION ALL\n".join(
+    [
+        _split_sizes("orders", FOREST_INPUT_FEATURES_SQL),
+        _split_sizes("demand", ENRICH_SALES_WITH_WEATHER_SQL),
+        _split_sizes("variety", VARIETY_TABLE_SQL),
+    ]
+)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from demandcast.plans import features, hourly, preparation, reports
+from demandcast.plans import features, hourly, preparation, reports, splits
 from demandcast.plans import reference_sql as S
 from tests.conftest import data_root, duck_for
 from tests.helpers import assert_same_rows
@@ -54,6 +54,7 @@ EXACT = {
     "forest_input_features": (features.forest_input_features, S.FOREST_INPUT_FEATURES_SQL),
     "orders_time_split": (features.orders_time_split, S.ORDERS_TIME_SPLIT_SQL),
     "store_rolling_orders": (features.store_rolling_orders, S.STORE_ROLLING_ORDERS_SQL),
+    "split_overview": (splits.split_overview, S.SPLIT_OVERVIEW_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]
