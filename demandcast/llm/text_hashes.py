@@ -90,3 +90,10 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield mixed(np.array([few]))
             else:
                 yield np.zeros(0, np.uint64)
+
+
+def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes from each position on."""
+    up, down = _Powers.of(len(data))
+    sums = np.r_[np.uint64(0), np.cumsum((data + np.uint64(1)) * up)]
+    return mixed((sums[size:] - sums[:-size]) * down[: len(data) - size + 1])
