@@ -33,7 +33,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     folder = shared_folder(spark, name)
     df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    table = spark.read.schema(df.schema).parquet(folder)
+    table.work_folder = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Deletes tables made by :func:`written` that no later step reads."""
+    for table in tables:
+        jvm = table.sparkSession._jvm
+        path = jvm.org.apache.hadoop.fs.Path(table.work_folder)
+        path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm.frames import read_documents, written
+from demandcast.llm.frames import discard, read_documents, written
 from demandcast.llm.text_hashes import mixed, shingle_sets
 
 PARTS = 120
@@ -104,12 +104,15 @@ def linked(pairs: DataFrame, sketched: DataFrame, docs: DataFrame, words: int, p
     wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = written(full_sets(docs.join(wanted, "doc_id", "left_semi"), words), "near-sets")
     common = F.size(F.array_intersect("x", "y"))
-    return (
+    found = written(
         likely.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
         .where(100 * common >= percent * (F.size("x") + F.size("y") - common))
-        .select("a", "b")
+        .select("a", "b"),
+        "near-linked",
     )
+    discard(likely, sets)
+    return found
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -160,7 +163,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     lists = postings.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("a")).where("size > 1")
     members = written(postings.join(lists, "key"), "near-lists")
     stars = members.where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    first_links = written(linked(stars, heads, docs, words, percent), "near-first-links")
+    first_links = linked(stars, heads, docs, words, percent)
     joined = components(first_links)
 
     labelled = (
@@ -178,6 +181,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     )
     more = linked(pairs, heads, docs, words, percent)
     labels = components(first_links.union(more))
+    discard(heads, members)
     of_class = same.join(labels, F.col("first") == F.col("id"), "left").select(
         F.col("n").alias("__n"), F.col("digest").alias("__digest"), F.coalesce("component", "first").alias("component")
     )
