@@ -12,6 +12,7 @@ have a long common prefix.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ from demandcast.llm.text_hashes import gram_hashes, text_steps
 
 WIDTH = 100
 GRAM = 32
-SHALLOW_KEYS = 5
+SHALLOW_KEYS = 8
 BYTES_PER_SORT = 4_000_000
 
 
@@ -117,7 +118,7 @@ def equal_windows(data: bytes, at: np.ndarray) -> Iterator[Iterable[int]]:
     group = np.zeros(len(at), np.int64)
     for key in range(SHALLOW_KEYS):
         word = words[at[order] + 8 * key]
-        by = np.lexsort((word, group))
+        by = np.lexsort((word, group)) if key else np.argsort(word)
         order, group, word = order[by], group[by], word[by]
         new = np.r_[True, (group[1:] != group[:-1]) | (word[1:] != word[:-1])]
         group = np.cumsum(new)
@@ -136,19 +137,22 @@ def equal_windows(data: bytes, at: np.ndarray) -> Iterator[Iterable[int]]:
 def later_windows(slices: list[tuple]) -> Iterator[tuple[int, int, int]]:
     """(row, start, end) of bytes in windows that also start earlier.
 
-    ``slices`` are (doc_id, row, start, bytes).  Of slices with equal bytes all but
-    the earliest are covered whole, so only one of each is sorted.
+    ``slices`` are (key, doc_id, row, start, periodic, bytes).  Of slices with
+    equal bytes all but the earliest are covered whole.  The earliest is sorted
+    where other slices share its key, or where its text repeats in itself.
     """
     first: dict[bytes, tuple] = {}
-    for doc, row, start, content in sorted(slices, key=lambda s: (s[0] is not None, s[0] or 0, s[1], s[2])):
+    for piece in sorted(slices, key=lambda s: (s[1] is not None, s[1] or 0, s[2], s[3])):
+        _, _, row, start, _, content = piece
         if content in first:
-            if first[content][1:] != (row, start):
+            if first[content][2:4] != (row, start):
                 yield row, start, start + len(content)
         else:
-            first[content] = (doc, row, start)
-    if not first:
+            first[content] = piece
+    variants = Counter(piece[0] for piece in first.values())
+    contents = [c for c, piece in first.items() if piece[4] or variants[piece[0]] > 1]
+    if not contents:
         return
-    contents = list(first)
     sizes = np.array([len(c) - WIDTH + 1 for c in contents])
     borders = np.cumsum([0, *map(len, contents)])[:-1]
     owner = np.repeat(np.arange(len(contents)), sizes)
@@ -162,7 +166,7 @@ def later_windows(slices: list[tuple]) -> Iterator[tuple[int, int, int]]:
     if len(marked):
         parts = np.flatnonzero((np.diff(marked) > 1) | (np.diff(owner[marked]) > 0)) + 1
         for run in np.split(marked, parts):
-            _, row, start = first[contents[owner[run[0]]]]
+            row, start = first[contents[owner[run[0]]]][2:4]
             yield row, start + int(inner[run[0]]), start + int(inner[run[-1]]) + WIDTH
 
 
@@ -197,9 +201,9 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
                 start, size = found.field(0).to_numpy(), found.field(1).to_numpy()
                 n = len(found)
                 yield pa.record_batch(
-                    [found.field(2), batch.column(1).take(pa.array([i] * n)), batch.column(0).take(pa.array([i] * n)), found.field(0),
+                    [found.field(2), batch.column(1).take(pa.array([i] * n)), batch.column(0).take(pa.array([i] * n)), found.field(0), found.field(3),
                      pa.array([text[a : a + s + WIDTH - 1] for a, s in zip(start.tolist(), size.tolist())], pa.binary())],
-                    names=["key", "doc_id", "row", "start", "content"],
+                    names=["key", "doc_id", "row", "start", "periodic", "content"],
                 )
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,20 +215,20 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
             return pa.record_batch([pa.array(x, t) for x, t in zip(zip(*found), (pa.int64(), pa.int32(), pa.int32()))], names=["row", "start", "end"])
 
         for batch in batches:
-            for key, *piece in zip(*(c.to_pylist() for c in batch.columns)):
-                if key != last and total > BYTES_PER_SORT:
+            for piece in zip(*(c.to_pylist() for c in batch.columns)):
+                if piece[0] != last and total > BYTES_PER_SORT:
                     yield out()
                     held, total = [], 0
-                held.append(tuple(piece))
-                last, total = key, total + len(piece[-1])
+                held.append(piece)
+                last, total = piece[0], total + len(piece[-1])
         yield out()
 
     slices = docs.select("row", "text").mapInArrow(find, "row long, start int, size int, key long, periodic boolean")
     shared = slices.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1 OR periodic")
-    per_row = shared.groupBy("row").agg(F.collect_list(F.struct("start", "size", "key")).alias("found"))
+    per_row = shared.groupBy("row").agg(F.collect_list(F.struct("start", "size", "key", "periodic")).alias("found"))
     spans = (
         docs.join(per_row, "row").select("row", "doc_id", "text", "found")
-        .mapInArrow(cut, f"key long, doc_id {kind}, row long, start int, content binary")
+        .mapInArrow(cut, f"key long, doc_id {kind}, row long, start int, periodic boolean, content binary")
         .repartition(partitions, "key").sortWithinPartitions("key")
         .mapInArrow(settle, "row long, start int, end int")
         .where("end > 0")
