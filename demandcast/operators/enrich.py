@@ -3,39 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from demandcast.columns import ENRICHED_COLUMNS, WEATHER
 
-# Largest weather side that is shipped to every task.  A year of hourly
-# readings is under 9,000 rows; a million rows of six numbers is still
-# well under 100 MB, beyond that the join shuffles both sides instead.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def fits_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``row_limit`` rows.
-
-    Counts at most ``row_limit + 1`` rows, so the check costs a bounded scan
-    even when the table turns out to be large.
-    """
-    return df.limit(row_limit + 1).count() <= row_limit
-
-
-def join_weather(
-    sales: DataFrame,
-    weather: DataFrame,
-    row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
+def join_weather(sales: DataFrame, weather: DataFrame) -> DataFrame:
     """Left equi-join of landed sales lines to landed weather rows on ``hour_ts``.
 
     A line appears once per weather row of its hour, or once with NULL
     weather when the hour has none; no earlier or later hour fills a gap and
-    a NULL hour never matches.  The weather side is broadcast only after its
-    size is checked; a larger one falls back to a shuffled join, which AQE
-    can still turn into a broadcast or split when a key is skewed.
+    a NULL hour never matches.  Spark broadcasts the weather side while it is
+    under its size threshold; beyond that both sides are shuffled, and a crowded
+    hour is split at run time.
     """
-    right = weather.select("hour_ts", *WEATHER)
-    if fits_broadcast(right, row_limit):
-        right = F.broadcast(right)
-    return sales.join(right, on="hour_ts", how="left").select(*ENRICHED_COLUMNS)
+    return sales.join(weather.select("hour_ts", *WEATHER), on="hour_ts", how="left").select(*ENRICHED_COLUMNS)

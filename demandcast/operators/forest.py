@@ -11,18 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+TRAINING_PARTITIONS = 8
+
+
 @dataclass(frozen=True)
 class ForestSettings:
     """Forest size and stopping rules.
 
     MLlib has no minimum node size for splitting; ``min_instances_per_node``
-    (rows per child) is the closest rule, and with 2 it also stops nodes
-    under 4 rows.  Trees see a bootstrap sample and try every feature.
+    (rows per child) is the closest rule, and with 3 no node under 6 rows
+    splits.  Trees see a bootstrap sample and try every feature.
     """
 
     num_trees: int = 300
     max_depth: int = 15
-    min_instances_per_node: int = 2
+    min_instances_per_node: int = 3
     seed: int = 42
     max_bins: int = 32
     max_memory_mb: int = 1024
@@ -40,13 +43,14 @@ def fit_forest(
 ) -> RandomForestRegressionModel:
     """Fit a regression forest on the training rows without NULL features."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
-    # Hourly training tables are small files; spread them over every core so
-    # each tree level's statistics are gathered in parallel.
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    # Bootstrap samples follow partitions and row order.  A fixed number of
+    # partitions dealt and sorted by value gives the same forest on any cluster.
+    order = [*features, label]
     rows = assembler.transform(
         train.filter(complete_rows(train, features))
         .withColumn(label, F.col(label).cast("double"))
-        .repartition(parallelism)
+        .repartition(TRAINING_PARTITIONS, *order)
+        .sortWithinPartitions(*order)
     )
     forest = RandomForestRegressor(
         featuresCol="_features",

@@ -26,8 +26,8 @@ def _ordered(parts: list[DataFrame], names: list[str], value_name: str) -> DataF
 
 
 def _reading_key():
-    """A NULL-safe text form of a five-value weather reading."""
-    return F.to_json(F.struct(*[F.col(w) for w in WEATHER]))
+    """A five-value weather reading; as a struct, NULLs are equal and so are 0.0 and -0.0."""
+    return F.struct(*[F.col(w) for w in WEATHER])
 
 
 def sales_quality(sales: DataFrame, categories=CORE_CATEGORIES) -> DataFrame:
@@ -154,13 +154,13 @@ def repeated_weather_hours(landed_sales: DataFrame, landed_weather: DataFrame) -
 
 
 def category_spelling_clashes(sales: DataFrame) -> DataFrame:
-    """Folded category values (trimmed, lower-cased) that have two or more raw spellings."""
+    """Category values, without outer white space and in lower case, that have two or more raw spellings."""
     cat = F.col("product_category")
     per_spelling = (
         sales.filter(cat.isNotNull())
         .groupBy("product_category")
         .agg(F.count(F.lit(1)).alias("lines"))
-        .withColumn("folded", F.lower(F.trim(cat)))
+        .withColumn("folded", F.lower(F.regexp_replace(cat, r"(?U)^\s+|\s+$", "")))
     )
     return (
         per_spelling.groupBy("folded")

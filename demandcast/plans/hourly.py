@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from demandcast.columns import CORE_CATEGORIES, WEATHER
 from demandcast.operators import hourly as H
 from demandcast.operators import reports as R
-from demandcast.plans.preparation import enriched_sales
+from demandcast.plans.preparation import enriched_sales, landed_sales, landed_weather
 from demandcast.plans.preparation import hourly_orders_with_weather as _hourly_orders
 
 
@@ -78,3 +80,66 @@ def hourly_orders_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hourly_variety(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-estimated distinct products per date, hour of day and category."""
     return H.approx_hourly_variety(enriched_sales(spark, data_dir))
+
+
+def revenue_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per shop and hour with the hour's mean weather.
+
+    Each till line counts once however often it was delivered, and weather is
+    averaged per hour before it is joined, so repeats never raise revenue.
+    """
+    price = F.when(~F.isnan("unit_price"), F.col("unit_price"))
+    revenue = (
+        landed_sales(spark, data_dir)
+        .dropDuplicates(["transaction_id"])
+        .groupBy("store_id", "hour_ts")
+        .agg(
+            F.sum(F.col("transaction_qty") * price).alias("revenue"),
+            F.count_if(price.isNull()).alias("unpriced_lines"),
+        )
+    )
+    weather = landed_weather(spark, data_dir).groupBy("hour_ts").agg(*(F.avg(w).alias(w) for w in WEATHER))
+    return revenue.join(weather, "hour_ts", "left").select(
+        "store_id", "hour_ts", "revenue", "unpriced_lines", *WEATHER
+    )
+
+
+def unit_demand_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold per hour and category next to the line count that the demand models use."""
+    units = (
+        landed_sales(spark, data_dir)
+        .dropDuplicates(["transaction_id"])
+        .groupBy("hour_ts", "product_category")
+        .agg(F.sum("transaction_qty").alias("units"))
+    )
+    return (
+        hourly_category_counts(spark, data_dir)
+        .select("hour_ts", "product_category", "demand")
+        .join(units, ["hour_ts", "product_category"], "left")
+        .select("hour_ts", "product_category", "units", "demand")
+    )
+
+
+def store_category_demand_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each core category in a shop's hourly demand, next to its share across the chain."""
+    counted = enriched_sales(spark, data_dir).where(
+        "hour_ts IS NOT NULL AND product_category IS NOT NULL AND product_id IS NOT NULL"
+    )
+    core = [
+        F.count_if(F.col("product_category") == c).alias(f"core_{i}") for i, c in enumerate(CORE_CATEGORIES)
+    ]
+    shops = counted.groupBy("store_id", "hour_ts").agg(F.count(F.lit(1)).alias("total"), *core)
+    sums = [F.sum(c).alias(f"chain_{c}") for c in ("total", *(f"core_{i}" for i in range(len(CORE_CATEGORIES))))]
+    chain = shops.groupBy("hour_ts").agg(*sums)
+    rows = F.array(
+        *(
+            F.struct(
+                F.lit(c).alias("product_category"),
+                F.col(f"core_{i}").alias("demand"),
+                (F.col(f"core_{i}") / F.col("total")).alias("share"),
+                (F.col(f"chain_core_{i}") / F.col("chain_total")).alias("chain_share"),
+            )
+            for i, c in enumerate(CORE_CATEGORIES)
+        )
+    )
+    return shops.join(chain, "hour_ts").select("store_id", "hour_ts", F.inline(rows))

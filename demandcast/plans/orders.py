@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from demandcast.columns import FOREST_WEATHER
 from demandcast.functions.calendar import is_weekend
-from demandcast.operators.forest import ForestSettings, fit_forest, importance_frame, predict_forest
+from demandcast.operators.forest import ForestSettings, complete_rows, fit_forest, importance_frame, predict_forest
 from demandcast.operators.metrics import mae, r2, rmse
 from demandcast.operators.reports import preview, rank_within
 from demandcast.operators.series import chronological_split
@@ -100,6 +100,33 @@ def orders_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview(forecast_orders_forest(spark, data_dir), "hour_ts", 200)
 
 
+def forecast_error_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out error and bias of the orders forest for each hour of the day."""
+    hour, off = F.col("hour_of_day"), F.col("predicted") - F.col("orders")
+    scored = F.col("predicted").isNotNull()
+    return (
+        forecast_orders_forest(spark, data_dir)
+        .withColumn("hour_of_day", F.hour("hour_ts"))
+        .groupBy("hour_of_day")
+        .agg(
+            F.count(F.lit(1)).alias("n_test"),
+            F.count("predicted").alias("n_scored"),
+            F.avg(F.when(scored, F.col("orders"))).alias("mean_orders"),
+            F.avg(F.abs(off)).alias("mae"),
+            F.avg(off).alias("bias"),
+        )
+        .select(
+            "hour_of_day",
+            F.when(hour.between(7, 11), "morning")
+            .when(hour.between(12, 17), "afternoon")
+            .when(hour.between(18, 22), "evening")
+            .otherwise("other")
+            .alias("daypart"),
+            "n_test", "n_scored", "mean_orders", "mae", "bias",
+        )
+    )
+
+
 def orders_forest_per_store(
     spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
@@ -133,10 +160,13 @@ def orders_forest_per_store(
     for store in stores:
         mine = table.filter(F.col("store_id") == store)
         train = mine.filter(F.col("split") == "train")
-        if train.filter(F.col("orders").isNotNull()).limit(1).count() == 0:
+        test = mine.filter(F.col("split") == "test")
+        usable = complete_rows(train, [*FOREST_FEATURES, "orders"])
+        if train.filter(usable).isEmpty():  # nothing to learn from; its hours keep their rows
+            parts.append(test.withColumn("predicted", F.lit(None).cast("double")))
             continue
         model = fit_forest(train, FOREST_FEATURES, "orders", settings)
-        parts.append(predict_forest(model, mine.filter(F.col("split") == "test"), FOREST_FEATURES))
+        parts.append(predict_forest(model, test, FOREST_FEATURES))
     if not parts:
         return table.limit(0).select("store_id", "hour_ts", "orders", F.lit(None).cast("double").alias("predicted"))
     out = parts[0]

@@ -12,7 +12,9 @@ from demandcast.plans.preparation import landed_weather
 from demandcast.session import output_path
 from demandcast.streaming import sales as S
 
-SALES_FILES = "shop_sales.parquet"
+# As a pattern, since a stream takes a single file only by pattern; a folder of
+# part files matches as well.
+SALES_TABLE = "{shop_sales.parquet}"
 
 
 def _paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
@@ -21,7 +23,7 @@ def _paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.sales_stream(spark, data_dir, SALES_FILES)
+    return S.sales_stream(spark, f"{data_dir}/{SALES_TABLE}")
 
 
 def stream_enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,10 +61,15 @@ def output_root(spark: SparkSession) -> str:
     return os.path.join(shared, "demandcast-output")
 
 
+def _absolute(path: str) -> str:
+    """``path`` independent of the working folder; URIs such as ``s3a://...`` are so already."""
+    return path.rstrip("/") if "://" in path else os.path.abspath(path)
+
+
 def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Location of output ``name`` computed from the tables in ``data_dir``.
 
     Outputs of different input folders never overwrite each other.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    tag = hashlib.sha1(_absolute(data_dir).encode("utf-8")).hexdigest()[:12]
     return os.path.join(output_root(spark), tag, name)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,9 +29,14 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 def write_and_read(
     spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Write ``df`` and return the written table, which also cuts the lineage."""
-    write_table(df, path, partition_by)
-    back = spark.read.parquet(path)
+    """Write ``df`` into a new folder below ``path`` and return the written table.
+
+    Cuts the lineage.  As no run writes over another's folder, results that an
+    earlier job returned can still be read.
+    """
+    folder = f"{path}/run-{uuid.uuid4().hex}"
+    write_table(df, folder, partition_by)
+    back = spark.read.parquet(folder)
     return back.select(*df.columns)
 
 
@@ -53,17 +60,20 @@ def table_is_complete(spark: SparkSession, path: str, required: Sequence[str] =
     """
     if not path_exists(spark, os.path.join(path, "_SUCCESS")):
         return False
-    try:
-        columns = spark.read.parquet(path).columns
-    except Exception:
-        return False
+    columns = spark.read.parquet(path).columns
     return all(c in columns for c in required)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a file or folder exists, on any file system Spark can read."""
+    """True when a file or folder exists, on any file system Spark can read.
+
+    Only a missing path counts as absent; any other error is raised, so a
+    storage or permission fault never makes a table look new.
+    """
     try:
         spark.read.format("binaryFile").load(path).schema
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
     return True

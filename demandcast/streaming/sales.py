@@ -21,29 +21,31 @@ from pyspark.sql import functions as F
 
 from demandcast.columns import CALENDAR, CORE_CATEGORIES, ENRICHED_COLUMNS, SALES_SCHEMA, WEATHER
 from demandcast.functions.calendar import calendar_parts
-from demandcast.operators.enrich import fits_broadcast, join_weather
+from demandcast.operators.enrich import join_weather
 from demandcast.operators.landing import land_sales
 from demandcast.operators.reports import rank_within
 from demandcast.sources.sinks import path_exists
 
 BATCH = "_batch"
+FILES_PER_BATCH = 1000
 
 
 def sales_stream(
-    spark: SparkSession, folder: str, file_filter: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Till lines arriving as Parquet files in ``folder``, ``files_per_batch`` per micro-batch."""
+    """Till lines arriving as Parquet files in the folders or files that match ``path``.
+
+    Each micro-batch takes at most ``files_per_batch`` new files.
+    """
     return (
         spark.readStream.schema(SALES_SCHEMA)
-        .option("pathGlobFilter", file_filter)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(path)
     )
 
 
 def _static_weather(weather: DataFrame) -> DataFrame:
-    right = weather.select("hour_ts", *WEATHER)
-    return F.broadcast(right) if fits_broadcast(right) else right
+    return weather.select("hour_ts", *WEATHER)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -198,7 +200,6 @@ def stream_weather_coverage(
 ) -> DataFrame:
     """Running count of valid lines per hour that has no weather row."""
     hours = weather.select("hour_ts").distinct().withColumn("_has_weather", F.lit(True))
-    hours = F.broadcast(hours) if fits_broadcast(hours) else hours
     misses = (
         land_sales(stream)
         .valid.join(hours, "hour_ts", "left")

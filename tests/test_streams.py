@@ -27,9 +27,7 @@ def chunked_dir(spark, small_dir, tmp_path_factory):
     sales = read_sales(spark, small_dir).withColumn("_pos", F.monotonically_increasing_id())
     for i in range(4):
         part = sales.filter(F.col("_pos") % 4 == i).drop("_pos")
-        part.coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
-        (src,) = [f for f in os.listdir(os.path.join(folder, f"part{i}")) if f.endswith(".parquet")]
-        os.rename(os.path.join(folder, f"part{i}", src), os.path.join(folder, f"shop_sales.parquet.{i}"))
+        part.coalesce(1).write.mode("append").parquet(os.path.join(folder, "shop_sales.parquet"))
     for name in ("weather_hourly", "what_if_scenarios"):
         spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).write.parquet(
             os.path.join(folder, f"{name}.parquet")
@@ -37,9 +35,17 @@ def chunked_dir(spark, small_dir, tmp_path_factory):
     return folder
 
 
+def test_stream_takes_a_single_file(spark, small_dir, tmp_path):
+    spark.conf.set(OUTPUT_DIR_CONF, str(tmp_path))
+    try:
+        got = streams.stream_hourly_orders(spark, small_dir)
+        assert_same_rows(got, preparation.hourly_orders_with_weather(spark, small_dir).toPandas())
+    finally:
+        spark.conf.unset(OUTPUT_DIR_CONF)
+
+
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_stream_equals_batch(spark, small_dir, chunked_dir, name, monkeypatch, tmp_path):
-    monkeypatch.setattr(streams, "SALES_FILES", "shop_sales.parquet.*")
+def test_stream_equals_batch(spark, small_dir, chunked_dir, name, tmp_path):
     spark.conf.set(OUTPUT_DIR_CONF, str(tmp_path))
     try:
         got = getattr(streams, name)(spark, chunked_dir)
