@@ -139,14 +139,18 @@ class StreamingEncoder:
                 at = begins[at - base - 1]
             return found[::-1]
 
-        for n in range(1, len(marks) + 1):
-            mark = self.end if n == len(marks) else ""
-            for start in range(max(base, n - longest), n):
-                token = marks[start:n] + mark
-                if token in vocab:
-                    previous = last[start - base - 1] if start > base else before
-                    if not previous or apart(previous, token):
-                        break
+        size, start = len(marks), 0
+        for n in range(1, size + 1):
+            # Only one start fits.  Mostly the last token grows or a new one begins.
+            token = marks[start:n] if n < size else marks[start:n] + self.end
+            previous = last[start - base - 1] if start > base else before
+            if token not in vocab or (previous and not apart(previous, token)):
+                for start in range(n - 1, max(base, n - longest) - 1, -1):
+                    token = marks[start:n] if n < size else marks[start:n] + self.end
+                    if token in vocab:
+                        previous = last[start - base - 1] if start > base else before
+                        if not previous or apart(previous, token):
+                            break
             last.append(token)
             begins.append(start)
             if n - base >= 2 * keep:
