@@ -12,13 +12,15 @@ and cut at the sequence length, which leaves one padded sequence in all.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from demandcast.llm.bpe_stream import encoder_of, tokenizer_text
+from demandcast.llm.bpe_stream import StreamingEncoder, tokenizer_text
 from demandcast.llm.frames import read_documents, written
 
 SEQUENCE = 4096
@@ -170,6 +172,22 @@ def tokenised(docs: DataFrame, definition: str) -> DataFrame:
     return written(ids.withColumn("row", F.monotonically_increasing_id()), "packing-ids")
 
 
+class LibraryEncoder(StreamingEncoder):
+    """The same ids, with new words encoded by the tokenizers library, which is faster at it."""
+
+    def word_ids(self, word: str) -> list[int]:
+        if self._model is None:
+            self._model = Tokenizer.from_str(self._definition).model
+        return [t.id for t in self._model.tokenize("".join(map(self.bytes_as.__getitem__, word.encode("utf-8"))))]
+
+    _model = None
+
+
+@lru_cache(maxsize=2)
+def encoder_of(definition: str) -> LibraryEncoder:
+    return LibraryEncoder(definition)
+
+
 def id_type(size: int) -> str:
     return "<u2" if size <= 1 << 16 else "<u4"
 
