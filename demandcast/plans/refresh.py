@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demandcast.plans import demand, orders, preparation, reports, variety
 from demandcast.plans.preparation import REUSE_ENRICHED_CONF
 from demandcast.session import output_path
-from demandcast.sources.sinks import write_and_read
+from demandcast.sources.sinks import write_table
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -49,7 +49,8 @@ def refresh_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
             result = job(spark, data_dir)
             if not writes_itself:
                 path = output_path(spark, data_dir, f"outputs/{name}")
-                result = write_and_read(spark, result, path)
+                write_table(result, path)  # in place: a rerun replaces the earlier output
+                result = spark.read.parquet(path)
             written.append((name, result.count()))
             if name == "enrich_sales_with_weather":
                 spark.conf.set(REUSE_ENRICHED_CONF, "true")
