@@ -7,13 +7,16 @@ share of equal values estimates their similarity and drops most chance
 meetings; the rest is decided on the full sets.
 
 Long lists never produce all their pairs.  Every member is compared with the
-first of its list, which settles most members of a large group of copies.
-Short lists then give the remaining pairs between groups that are still apart.
+first of its list, which settles most members of a large group of copies.  The
+few members outside the largest group of a list then meet all others.  A list
+with many members outside is split by further values, which similar documents
+share as well, until few are left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,12 @@ from demandcast.llm.text_hashes import mixed, shingle_sets
 
 PARTS = 120
 PER_KEY = 4
-SHORT_LIST = 40
+# Members outside the largest group of a list that may meet all of the list.
+FEW_OUTSIDE = 40
+# How often a list can be split, and the lists that each member then goes to.  Sharing
+# a list at the last depth takes 20 equal values, so it holds few but similar documents.
+DEPTH = 4
+BRANCHES = 3
 # The estimate from 120 values strays from the similarity by more than this in
 # fewer than one pair of a million.
 ESTIMATE_MARGIN = 0.2
@@ -142,6 +150,77 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _shared_lists(postings: DataFrame) -> DataFrame:
+    """``key``, ``at``, ``doc_id``, ``n`` and first member ``a`` of all lists with two members at least."""
+    lists = postings.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("a")).where("size > 1")
+    return written(postings.join(lists.drop("size"), "key"), "near-lists")
+
+
+def _outside(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """``members`` of lists that hold several groups, with their group ``c``, the list's largest, and ``outside`` it."""
+    labelled = members.join(joined, F.col("doc_id") == F.col("id"), "left").select(
+        *members.columns, F.coalesce("component", "doc_id").alias("c")
+    )
+    labelled = written(labelled, "near-labelled")
+    lists = (
+        labelled.groupBy("key", "c").agg(F.count(F.lit(1)).alias("times"))
+        .groupBy("key").agg(F.sum("times").alias("size"), F.max(F.struct("times", "c")).alias("most"))
+        .select("key", F.col("most.c").alias("largest"), (F.col("size") - F.col("most.times")).alias("outside"))
+        .where("outside > 0")
+    )
+    return written(labelled.join(lists, "key"), "near-apart")
+
+
+def _pairs_apart(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of each member outside the largest group with those of other groups, the first member aside.
+
+    Sets of too different size form no pair.
+    """
+    members = members.where("doc_id != a")
+    outside = members.where("c != largest").select("key", F.col("doc_id").alias("x"), F.col("c").alias("of_x"), F.col("n").alias("n_x"))
+    return (
+        members.join(outside, "key")
+        .where("c != of_x AND (c = largest OR doc_id > x)")
+        .where(100 * F.least("n", "n_x") >= percent * F.greatest("n", "n_x"))
+        .select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b"))
+    )
+
+
+def _split(members: DataFrame, heads: DataFrame, depth: int) -> DataFrame:
+    """The members' postings in lists that share one more key of the next few."""
+    onward = F.transform(
+        F.sequence(F.lit(depth * BRANCHES + 1), F.lit((depth + 1) * BRANCHES)),
+        lambda step: F.xxhash64("key", F.get("keys", (F.col("at") + step) % F.size("keys"))),
+    )
+    return (
+        members.select("key", "at", "doc_id", "n").join(heads.select("doc_id", "keys"), "doc_id")
+        .select("doc_id", "n", "at", F.explode(F.array_distinct(onward)).alias("key"))
+        .distinct()
+    )
+
+
+def _similar_pairs(heads: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all ``heads`` which similar pairs connect."""
+    # A smaller set differs from any other by too much.
+    postings = heads.where(100 * F.col("n") >= percent * (F.col("n") + 1)).select(
+        "doc_id", "n", F.posexplode("keys").alias("at", "key")
+    )
+    links, pairs = [], []
+    for depth in range(DEPTH + 1):
+        members = _shared_lists(postings)
+        stars = members.where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+        links.append(linked(stars, heads, docs, words, percent))
+        apart = _outside(members, components(reduce(DataFrame.union, links)))
+        many = apart.where(F.col("outside") > FEW_OUTSIDE)
+        if depth == DEPTH or many.isEmpty():
+            pairs.append(_pairs_apart(apart, percent))
+            break
+        pairs.append(_pairs_apart(apart.where(F.col("outside") <= FEW_OUTSIDE), percent))
+        postings = _split(many, heads, depth)
+    links.append(linked(reduce(DataFrame.union, pairs).distinct(), heads, docs, words, percent))
+    return reduce(DataFrame.union, links)
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of each document.
 
@@ -159,29 +238,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     heads = written(
         sketched.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "near-heads"
     )
-    postings = heads.select(F.explode("keys").alias("key"), "doc_id")
-    lists = postings.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("a")).where("size > 1")
-    members = written(postings.join(lists, "key"), "near-lists")
-    stars = members.where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    first_links = linked(stars, heads, docs, words, percent)
-    joined = components(first_links)
-
-    labelled = (
-        members.where(f"size <= {SHORT_LIST} AND size > 2")
-        .join(joined, F.col("doc_id") == F.col("id"), "left")
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("doc_id", F.coalesce("component", "doc_id").alias("c"), "a")).alias("of"))
-    )
-    pairs = (
-        labelled.select(F.explode("of").alias("x"), "of")
-        .select("x", F.explode(F.filter("of", lambda y: (y["doc_id"] > F.col("x.doc_id")) & (y["c"] != F.col("x.c")))).alias("y"))
-        .where("x.doc_id != x.a")
-        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-        .distinct()
-    )
-    more = linked(pairs, heads, docs, words, percent)
-    labels = components(first_links.union(more))
-    discard(heads, members)
+    labels = components(_similar_pairs(heads, docs, words, percent))
+    discard(heads)
     of_class = same.join(labels, F.col("first") == F.col("id"), "left").select(
         F.col("n").alias("__n"), F.col("digest").alias("__digest"), F.coalesce("component", "first").alias("component")
     )
