@@ -9,14 +9,13 @@ meetings; the rest is decided on the full sets.
 Long lists never produce all their pairs.  Every member is compared with the
 first of its list, which settles most members of a large group of copies.  The
 few members outside the largest group of a list then meet all others.  A list
-with many members outside is split by further values, which similar documents
-share as well, until few are left.
+with many members outside is first split by eight further values, which similar
+documents share in one of several places.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +29,11 @@ PARTS = 120
 PER_KEY = 4
 # Members outside the largest group of a list that may meet all of the list.
 FEW_OUTSIDE = 40
-# How often a list can be split, and the lists that each member then goes to.  Sharing
-# a list at the last depth takes 20 equal values, so it holds few but similar documents.
-DEPTH = 4
-BRANCHES = 3
+# Other lists are split by the next keys of each member, taken two at a time.
+NEXT_KEYS = [(1, 2), (3, 4), (5, 6), (7, 8)]
 # The estimate from 120 values strays from the similarity by more than this in
-# fewer than one pair of a million.
-ESTIMATE_MARGIN = 0.2
+# fewer than one pair of ten thousand, and groups hang together by many pairs.
+ESTIMATE_MARGIN = 0.15
 SURE_PARTS = 60
 
 _edges = np.array([(i << 64) // PARTS for i in range(PARTS)], np.uint64)
@@ -157,7 +154,10 @@ def _shared_lists(postings: DataFrame) -> DataFrame:
 
 
 def _outside(members: DataFrame, joined: DataFrame) -> DataFrame:
-    """``members`` of lists that hold several groups, with their group ``c``, the list's largest, and ``outside`` it."""
+    """Members of lists with several groups: their group ``c``, the ``largest`` and the number ``outside`` it.
+
+    The first member of a list has met all others and is left out.
+    """
     labelled = members.join(joined, F.col("doc_id") == F.col("id"), "left").select(
         *members.columns, F.coalesce("component", "doc_id").alias("c")
     )
@@ -168,15 +168,14 @@ def _outside(members: DataFrame, joined: DataFrame) -> DataFrame:
         .select("key", F.col("most.c").alias("largest"), (F.col("size") - F.col("most.times")).alias("outside"))
         .where("outside > 0")
     )
-    return written(labelled.join(lists, "key"), "near-apart")
+    return written(labelled.where("doc_id != a").join(lists, "key"), "near-apart")
 
 
 def _pairs_apart(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of each member outside the largest group with those of other groups, the first member aside.
+    """Pairs (a, b) of each member outside the largest group with those of other groups.
 
     Sets of too different size form no pair.
     """
-    members = members.where("doc_id != a")
     outside = members.where("c != largest").select("key", F.col("doc_id").alias("x"), F.col("c").alias("of_x"), F.col("n").alias("n_x"))
     return (
         members.join(outside, "key")
@@ -186,16 +185,13 @@ def _pairs_apart(members: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _split(members: DataFrame, heads: DataFrame, depth: int) -> DataFrame:
-    """The members' postings in lists that share one more key of the next few."""
-    onward = F.transform(
-        F.sequence(F.lit(depth * BRANCHES + 1), F.lit((depth + 1) * BRANCHES)),
-        lambda step: F.xxhash64("key", F.get("keys", (F.col("at") + step) % F.size("keys"))),
-    )
+def _split(members: DataFrame, heads: DataFrame) -> DataFrame:
+    """The members of each list dealt to smaller lists that share two more keys."""
+    later = lambda step: F.get("keys", (F.col("at") + step) % F.size("keys"))
+    onward = F.array(*[F.xxhash64("key", later(x), later(y)) for x, y in NEXT_KEYS])
     return (
-        members.select("key", "at", "doc_id", "n").join(heads.select("doc_id", "keys"), "doc_id")
-        .select("doc_id", "n", "at", F.explode(F.array_distinct(onward)).alias("key"))
-        .distinct()
+        members.join(heads.select("doc_id", "keys"), "doc_id")
+        .withColumn("key", F.explode(F.array_distinct(onward)))
     )
 
 
@@ -205,20 +201,13 @@ def _similar_pairs(heads: DataFrame, docs: DataFrame, words: int, percent: int)
     postings = heads.where(100 * F.col("n") >= percent * (F.col("n") + 1)).select(
         "doc_id", "n", F.posexplode("keys").alias("at", "key")
     )
-    links, pairs = [], []
-    for depth in range(DEPTH + 1):
-        members = _shared_lists(postings)
-        stars = members.where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-        links.append(linked(stars, heads, docs, words, percent))
-        apart = _outside(members, components(reduce(DataFrame.union, links)))
-        many = apart.where(F.col("outside") > FEW_OUTSIDE)
-        if depth == DEPTH or many.isEmpty():
-            pairs.append(_pairs_apart(apart, percent))
-            break
-        pairs.append(_pairs_apart(apart.where(F.col("outside") <= FEW_OUTSIDE), percent))
-        postings = _split(many, heads, depth)
-    links.append(linked(reduce(DataFrame.union, pairs).distinct(), heads, docs, words, percent))
-    return reduce(DataFrame.union, links)
+    members = _shared_lists(postings)
+    stars = members.where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    links = linked(stars, heads, docs, words, percent)
+    apart = _outside(members, components(links))
+    few = F.col("outside") <= FEW_OUTSIDE
+    pairs = _pairs_apart(apart.where(few), percent).union(_pairs_apart(_split(apart.where(~few), heads), percent))
+    return links.union(linked(pairs.distinct(), heads, docs, words, percent))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
