@@ -16,40 +16,43 @@ untouched), so a batch is applied exactly once whatever the stops.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.sources.sinks import path_exists, table_is_complete
 
-ARRIVAL_BATCH = "_arrival_batch"
 ARRIVAL_ROW = "_arrival_row"
 
 
-def arrival_batches(spark: SparkSession, path: str, n_batches: int) -> DataFrame:
-    """Rows of a Parquet table with ``_arrival_batch``: ``n_batches`` runs of consecutive rows.
+def new_deliveries(spark: SparkSession, path: str, log_dir: str) -> Iterator[tuple[int, DataFrame]]:
+    """(batch number, rows) of the files at ``path`` that ``log_dir`` does not list as applied.
 
-    Batch numbers grow with file name and row position, so later deliveries
-    land in later batches.  Only the per-file row counts reach the driver.
+    All files that came since the last run form one batch.  Their names are
+    written down before the batch is handed out, so a batch that was not
+    committed comes again with the same files, ahead of newer ones.
+    ``_arrival_row`` orders the rows by the time of their file, its path and the row.
     """
-    raw = spark.read.parquet(path)
-    with_pos = raw.select(
-        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
-    )
-    sizes = with_pos.groupBy("_file").agg(F.count(F.lit(1)).alias("_n")).collect()
-    files = sorted(sizes, key=lambda r: r["_file"])
-    total = sum(r["_n"] for r in files) or 1
-    per_batch = -(-total // n_batches)
-    offset, starts = 0, {}
-    for r in files:
-        starts[r["_file"]] = offset
-        offset += r["_n"]
-    start_of = F.create_map(*[x for f, s in starts.items() for x in (F.lit(f), F.lit(s))])
-    position = start_of[F.col("_file")] + F.col("_row")
-    return with_pos.withColumn(ARRIVAL_BATCH, F.floor(position / per_batch).cast("int")).withColumn(
-        ARRIVAL_ROW, position
-    ).drop("_file", "_row")
+    files = f"{log_dir}/files"
+    columns = "path string, batch int"
+    known = spark.read.schema(columns).parquet(files) if path_exists(spark, files) else spark.createDataFrame([], columns)
+    last = known.agg(F.max("batch")).first()[0]
+    if last is not None and not batch_committed(spark, log_dir, last):
+        yield last, _delivered(spark, path, known.where(F.col("batch") == last))
+    new = spark.read.format("binaryFile").load(path).select("path").join(known, "path", "left_anti")
+    if not new.isEmpty():
+        number = 0 if last is None else last + 1
+        listed = f"{files}/batch={number}"
+        new.write.mode("overwrite").parquet(listed)
+        yield number, _delivered(spark, path, spark.read.parquet(listed))
+
+
+def _delivered(spark: SparkSession, path: str, files: DataFrame) -> DataFrame:
+    names = [r["path"] for r in files.select("path").collect()]
+    rows = spark.read.schema(spark.read.parquet(path).schema).parquet(*names)
+    order = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    return rows.select("*", order.alias(ARRIVAL_ROW))
 
 
 def batch_committed(spark: SparkSession, log_dir: str, batch: int) -> bool:

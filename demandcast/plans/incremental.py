@@ -1,8 +1,8 @@
 """Jobs that take their input in arrival batches and keep tables current.
 
-Each job splits its input table into consecutive arrival batches (file
-and row order), applies them in order, and records every applied batch,
-so a stopped run resumes where it left off.
+Each run applies the files that its input table gained since the last run
+and records them, so new deliveries are merged without reading old ones
+again and a stopped run resumes where it left off.
 """
 
 from __future__ import annotations
@@ -20,28 +20,21 @@ from demandcast.columns import (
 from demandcast.operators.enrich import join_weather
 from demandcast.operators.landing import land_sales, parsed_weather_columns, weather_row_is_valid
 from demandcast.operators.merge import (
-    ARRIVAL_BATCH,
     ARRIVAL_ROW,
     add_by_key,
-    arrival_batches,
-    batch_committed,
     commit_batch,
     merge_batch,
+    new_deliveries,
     replace_by_key,
 )
 from demandcast.plans.preparation import landed_weather
 from demandcast.session import output_path
 from demandcast.sources.tables import table_path
 
-N_BATCHES = 4
 # Buckets of the transaction id that partition the merged sales table.
 ID_BUCKETS = 16
 
 
-def _batches(df: DataFrame) -> list[int]:
-    return sorted(r[0] for r in df.select(ARRIVAL_BATCH).distinct().collect())
-
-
 def _write_quarantine(rows: DataFrame, path: str, batch: int) -> None:
     rows.withColumn("batch", F.lit(batch)).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
@@ -50,13 +43,10 @@ def _write_quarantine(rows: DataFrame, path: str, batch: int) -> None:
 
 def merge_sales_batch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge arrival batches of till lines into the landed table by transaction id."""
-    base = output_path(spark, data_dir, "incremental/sales_upsert")
-    table, log = f"{base}/table", f"{base}/log"
-    source = arrival_batches(spark, table_path(data_dir, "shop_sales"), N_BATCHES)
-    for b in _batches(source):
-        if batch_committed(spark, log, b):
-            continue
-        rows = source.filter(F.col(ARRIVAL_BATCH) == b).select(*SALES_COLUMNS)
+    base = output_path(spark, data_dir, "deliveries/sales_upsert")
+    table, log = f"{base}/table", f"{base}/applied"
+    for b, source in new_deliveries(spark, table_path(data_dir, "shop_sales"), log):
+        rows = source.select(*SALES_COLUMNS)
         landed = land_sales(rows)
         _write_quarantine(landed.quarantine, f"{base}/quarantine", b)
         updates = landed.valid.dropDuplicates(["transaction_id"]).withColumn(
@@ -68,25 +58,18 @@ def merge_sales_batch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table).select(*LANDED_SALES_COLUMNS)
 
 
-def _hour_key():
-    return F.date_format("hour_ts", "yyyyMMddHH")
-
-
 def incremental_hourly_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly orders kept current batch by batch; only touched hours are rewritten.
+    """Hourly orders kept current batch by batch; only touched months are rewritten.
 
     The stored table keeps per-hour sums and counts, so a late line adds to
     its hour exactly; means are derived when the table is read.
     """
-    base = output_path(spark, data_dir, "incremental/hourly_orders")
-    table, log = f"{base}/table", f"{base}/log"
+    base = output_path(spark, data_dir, "deliveries/hourly_orders")
+    table, log = f"{base}/table", f"{base}/applied"
     weather = landed_weather(spark, data_dir)
-    source = arrival_batches(spark, table_path(data_dir, "shop_sales"), N_BATCHES)
     sums = [c for w in WEATHER for c in (f"sum_{w}", f"n_{w}")]
-    for b in _batches(source):
-        if batch_committed(spark, log, b):
-            continue
-        rows = source.filter(F.col(ARRIVAL_BATCH) == b).select(*SALES_COLUMNS)
+    for b, source in new_deliveries(spark, table_path(data_dir, "shop_sales"), log):
+        rows = source.select(*SALES_COLUMNS)
         enriched = join_weather(land_sales(rows).valid, weather)
         updates = (
             enriched.groupBy("hour_ts")
@@ -94,9 +77,9 @@ def incremental_hourly_orders_merge(spark: SparkSession, data_dir: str) -> DataF
                 F.count("transaction_id").alias("orders"),
                 *[x for w in WEATHER for x in (F.sum(w).alias(f"sum_{w}"), F.count(w).alias(f"n_{w}"))],
             )
-            .withColumn("hour_key", _hour_key())
+            .withColumn("month_key", F.date_format("hour_ts", "yyyyMM"))
         )
-        merge_batch(spark, table, f"{base}/staging/batch={b}", updates, "hour_key",
+        merge_batch(spark, table, f"{base}/staging/batch={b}", updates, "month_key",
                     add_by_key(["hour_ts"], ["orders", *sums]))
         commit_batch(spark, log, b)
     stored = spark.read.parquet(table)
@@ -110,21 +93,17 @@ def incremental_hourly_orders_merge(spark: SparkSession, data_dir: str) -> DataF
 def weather_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather hours where a later export row of an hour replaces the earlier reading.
 
-    The export arrives in batches; within a batch the last row of an hour
+    The export arrives in files; within a delivery the last row of an hour
     wins, and each batch replaces the stored reading of the hours it holds.
     Rows that do not parse are quarantined.
     """
-    base = output_path(spark, data_dir, "incremental/weather_upsert")
-    table, log = f"{base}/table", f"{base}/log"
-    source = arrival_batches(spark, table_path(data_dir, "weather_hourly"), N_BATCHES)
+    base = output_path(spark, data_dir, "deliveries/weather_upsert")
+    table, log = f"{base}/table", f"{base}/applied"
     ok = weather_row_is_valid()
-    for b in _batches(source):
-        if batch_committed(spark, log, b):
-            continue
-        rows = source.filter(F.col(ARRIVAL_BATCH) == b)
+    for b, source in new_deliveries(spark, table_path(data_dir, "weather_hourly"), log):
         export_columns = [f.name for f in WEATHER_EXPORT_SCHEMA.fields]
-        _write_quarantine(rows.filter(~ok).select(*export_columns), f"{base}/quarantine", b)
-        parsed = rows.filter(ok).select(F.col(ARRIVAL_ROW).alias("_order"), *parsed_weather_columns())
+        _write_quarantine(source.filter(~ok).select(*export_columns), f"{base}/quarantine", b)
+        parsed = source.filter(ok).select(F.col(ARRIVAL_ROW).alias("_order"), *parsed_weather_columns())
         latest = parsed.groupBy("hour_ts").agg(F.max_by(F.struct(*WEATHER), "_order").alias("r"))
         updates = latest.select("hour_ts", *[F.col(f"r.{w}").alias(w) for w in WEATHER]).withColumn(
             "day_key", F.date_format("hour_ts", "yyyyMMdd")
@@ -141,14 +120,11 @@ def resume_enrichment_after_stop(spark: SparkSession, data_dir: str) -> DataFram
     Each batch is written to its own partition and then recorded; a replay
     replaces the partition, so no line is lost or written twice.
     """
-    base = output_path(spark, data_dir, "incremental/enrichment")
-    table, log = f"{base}/table", f"{base}/log"
+    base = output_path(spark, data_dir, "deliveries/enrichment")
+    table, log = f"{base}/table", f"{base}/applied"
     weather = landed_weather(spark, data_dir)
-    source = arrival_batches(spark, table_path(data_dir, "shop_sales"), N_BATCHES)
-    for b in _batches(source):
-        if batch_committed(spark, log, b):
-            continue
-        rows = source.filter(F.col(ARRIVAL_BATCH) == b).select(*SALES_COLUMNS)
+    for b, source in new_deliveries(spark, table_path(data_dir, "shop_sales"), log):
+        rows = source.select(*SALES_COLUMNS)
         landed = land_sales(rows)
         _write_quarantine(landed.quarantine, f"{base}/quarantine", b)
         _write_quarantine(join_weather(landed.valid, weather), table, b)

@@ -1,8 +1,10 @@
 """Batch-wise jobs end where the one-shot jobs are, and survive replays."""
 
+import shutil
+
 import pytest
+from pyspark.sql import functions as F
 
-from demandcast.operators import merge
 from demandcast.plans import incremental, preparation
 from demandcast.session import OUTPUT_DIR_CONF
 from tests.conftest import duck_for
@@ -15,39 +17,47 @@ CASES = {
 }
 
 
+@pytest.fixture()
+def growing(spark, small_dir, tmp_path):
+    """A table folder with the first half of the sales, and a function that delivers the rest."""
+    spark.conf.set(OUTPUT_DIR_CONF, str(tmp_path / "out"))
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    shutil.copy(f"{small_dir}/weather_hourly.parquet", tables)
+    sales = spark.read.parquet(f"{small_dir}/shop_sales.parquet")
+    late = F.pmod(F.xxhash64(*sales.columns), F.lit(2)) == 1
+    deliver = lambda rows: rows.repartition(2).write.mode("append").parquet(str(tables / "shop_sales.parquet"))
+    deliver(sales.where(~late))
+    yield str(tables), lambda: deliver(sales.where(late))
+    spark.conf.unset(OUTPUT_DIR_CONF)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_batches_reach_one_shot_result(spark, small_dir, name, tmp_path):
-    spark.conf.set(OUTPUT_DIR_CONF, str(tmp_path))
-    try:
-        got = getattr(incremental, name)(spark, small_dir)
-        want = CASES[name](spark, small_dir).toPandas()
-        assert_same_rows(got, want)
-        assert_same_rows(getattr(incremental, name)(spark, small_dir), want)
-    finally:
-        spark.conf.unset(OUTPUT_DIR_CONF)
+def test_later_deliveries_reach_one_shot_result(spark, growing, name):
+    tables, deliver_rest = growing
+    job = getattr(incremental, name)
+    assert_same_rows(job(spark, tables), CASES[name](spark, tables).toPandas())
+    deliver_rest()
+    want = CASES[name](spark, tables).toPandas()
+    assert_same_rows(job(spark, tables), want)
+    assert_same_rows(job(spark, tables), want)
 
 
-def test_stop_after_staging_replays_once(spark, small_dir, tmp_path, monkeypatch):
-    """A run that stops after staging a batch, before its commit, does not double count."""
-    spark.conf.set(OUTPUT_DIR_CONF, str(tmp_path))
-    real_commit = merge.commit_batch
-    calls = {"n": 0}
+def test_stop_after_staging_replays_once(spark, growing, monkeypatch):
+    """A run that stops after staging a delivery, before its commit, does not double count."""
+    tables, deliver_rest = growing
+    incremental.incremental_hourly_orders_merge(spark, tables)
+    deliver_rest()
 
-    def stop_on_second(sp, log, batch):
-        calls["n"] += 1
-        if calls["n"] == 2:
-            raise RuntimeError("stopped")
-        real_commit(sp, log, batch)
+    def stop(*_):
+        raise RuntimeError("stopped")
 
-    try:
-        monkeypatch.setattr(incremental, "commit_batch", stop_on_second)
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "commit_batch", stop)
         with pytest.raises(RuntimeError):
-            incremental.incremental_hourly_orders_merge(spark, small_dir)
-        monkeypatch.setattr(incremental, "commit_batch", real_commit)
-        got = incremental.incremental_hourly_orders_merge(spark, small_dir)
-        assert_same_rows(got, preparation.hourly_orders_with_weather(spark, small_dir).toPandas())
-    finally:
-        spark.conf.unset(OUTPUT_DIR_CONF)
+            incremental.incremental_hourly_orders_merge(spark, tables)
+    got = incremental.incremental_hourly_orders_merge(spark, tables)
+    assert_same_rows(got, preparation.hourly_orders_with_weather(spark, tables).toPandas())
 
 
 def test_weather_upsert_keeps_last_reading(spark, small_dir, tmp_path):
