@@ -50,14 +50,17 @@ def window_slices(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, ..
     ends = np.minimum(ends, borders[text[starts] + 1] - WIDTH + 1)
     first, beyond = -(-starts // GRAM), (ends + WIDTH - GRAM) // GRAM + 1
     periodic = repeats[np.minimum(beyond, len(repeats) - 1)] > repeats[np.minimum(first, len(repeats) - 1)]
+    periodic |= ends - starts > WIDTH - GRAM + 1
     return text[starts], starts - borders[text[starts]], ends - starts, least[starts].view(np.int64), periodic
 
 
 def _periodic(grams: np.ndarray) -> np.ndarray:
     """Whether the hash at every 32nd position comes again within a window.
 
-    Two equal windows in one slice overlap, which makes the text between them
-    periodic, and such a stretch always holds one of these positions.
+    Two equal windows at most that far apart make the text between them
+    periodic, and such a stretch always holds one of these positions.  Windows
+    further apart are in one slice only if it has more windows than a window has
+    strings, which no slice has whose smallest hash occurs once.
     """
     reach = WIDTH - GRAM
     padded = np.r_[grams, np.zeros(reach, np.uint64)]
