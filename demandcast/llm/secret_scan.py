@@ -1,8 +1,9 @@
 """Finds passwords and keys in texts, and blanks them out.
 
 Three patterns find assigned credentials, access keys and long hexadecimal
-strings.  Other values next to words like "login" or "passphrase" are mostly
-harmless prose, so each is priced by how many guesses it would take: a dynamic
+strings.  Values next to words like "login" or "passphrase" are mostly harmless
+prose, and an assigned credential can go on after a character that its pattern
+does not know, so each such value is priced as a whole by how many guesses it would take: a dynamic
 program splits it into words, dates, repeats, keyboard walks and random
 characters at the least total cost.  Only values that stay costly are reported.
 """
@@ -28,10 +29,11 @@ ASSIGNED = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# Words that announce a credential, whatever the value looks like.
+# Words that announce a credential, whatever the value looks like.  The value is
+# only looked at, since it can be the next such word, as in "login: password: ...".
 CONTEXT = re.compile(
-    r"""\b(pass(?:word|wd|phrase|code)?|pwd|login|credentials?|secret|token|api[_-]?key|private[_-]?key|auth)"""
-    r"""["']?\s{0,3}(?:[:=]|=>|\bis\b)\s{0,3}["'`]?([^\s"'`<>]{6,})""",
+    r"""(?:password|passwd|secret|token|api[_-]?key|\b(?:pass(?:phrase|code)?|pwd|login|credentials?|private[_-]?key|auth))"""
+    r"""["']?(?:\x20*|\s{0,3})(?:=>|[:=]|\bis\b)(?:\x20*|\s{0,3})["'`]?(?=([^\s"'`<>]{6,}))""",
     re.IGNORECASE | re.ASCII,
 )
 CONTEXT_HINTS = ("pass", "pwd", "login", "credential", "secret", "token", "api", "private", "auth")
@@ -120,10 +122,9 @@ def spans_of(text: str, cost: GuessCost) -> list[tuple[str, int, int, float | No
         found += [("access", *m.span(), None) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span(), None) for m in HEX.finditer(text)]
     if any(w in lower for w in CONTEXT_HINTS):
-        taken = list(found)
         for m in CONTEXT.finditer(text):
-            start, end = m.start(2), m.start(2) + len(m[2].rstrip(".,;:)!?|"))
-            if all(end <= s or e <= start for _, s, e, _ in taken):
+            start, end = m.start(1), m.start(1) + len(m[1].rstrip(".,;:)!?|"))
+            if not any(s <= start and end <= e for _, s, e, _ in found):
                 bits = cost.bits(text[start:end])
                 if bits >= MIN_GUESS_BITS:
                     found.append(("guess", start, end, bits))
