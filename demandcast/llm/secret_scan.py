@@ -32,13 +32,14 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # Words that announce a credential, whatever the value looks like.  The value is
 # only looked at, since it can be the next such word, as in "login: password: ...".
 CONTEXT = re.compile(
-    r"""(?:password|passwd|secret|token|api[_-]?key|\b(?:pass(?:phrase|code)?|pwd|login|credentials?|private[_-]?key|auth))"""
+    r"""(?:password|passwd|secret|token|api[_-]?key|(?<![A-Za-z])(?:pass(?:phrase|code)?|pwd|login|credentials?|private[_-]?key|auth))"""
     r"""["']?(?:\x20*|\s{0,3})(?:=>|[:=]|\bis\b)(?:\x20*|\s{0,3})["'`]?(?=([^\s"'`<>]{6,}))""",
     re.IGNORECASE | re.ASCII,
 )
 CONTEXT_HINTS = ("pass", "pwd", "login", "credential", "secret", "token", "api", "private", "auth")
 
-MIN_GUESS_BITS = 36.0
+# 99 of 100 random values of eight letters and digits cost more, 9 of 10 words of English prose less.
+MIN_GUESS_BITS = 27.0
 COMMON_PASSWORDS = ["password", "qwerty", "letmein", "welcome", "admin", "dragon", "monkey", "iloveyou"]
 KEY_ROWS = ["1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm"]
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?")
