@@ -24,22 +24,40 @@ def _same_columns(changed: DataFrame, docs: DataFrame) -> DataFrame:
     return changed.withColumn("n_chars", length).select(*docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row as ``doc_id``, and the given one as ``__id``.
+
+    Numbers rise with the given id, so the same copies count as the earliest.
+    They are written, since a second count could deal them otherwise.
+    """
+    rows = docs.withColumn("__id", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id())
+    return written(rows.orderBy("__id", "doc_id").withColumn("doc_id", F.monotonically_increasing_id()), "numbered")
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that fail the quality rules of their language and source."""
     return apply_quality_rules(docs, into="__quality").where("__quality.kept").select(*docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Deletes later copies of repeated passages, and documents that held nothing else."""
-    left = drop_repeated_lines(docs).where(
+    """Deletes later copies of repeated passages, and documents that held nothing else.
+
+    Rows count as documents of their own, whether their ids are NULL or repeated.
+    """
+    left = drop_repeated_lines(_numbered(docs)).where(
         (F.col("removed_lines") == 0) | (F.btrim("text", F.lit(WHITE_SPACE)) != "")
     )
-    return _same_columns(left, docs)
+    return _same_columns(left.withColumn("doc_id", F.col("__id")), docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    return docs.join(near_duplicate_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keeps one document of each group of near duplicates.
+
+    Rows count as documents of their own, whether their ids are NULL or repeated.
+    """
+    rows = _numbered(docs)
+    kept = rows.join(near_duplicate_groups(rows).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return kept.withColumn("doc_id", F.col("__id")).select(*docs.columns)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
