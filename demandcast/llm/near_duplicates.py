@@ -9,8 +9,8 @@ meetings; the rest is decided on the full sets.
 Long lists never produce all their pairs.  Every member is compared with the
 first of its list, which settles most members of a large group of copies.  The
 few members outside the largest group of a list then meet all others.  A list
-with many members outside is first split by eight further values, which similar
-documents share in one of several places.
+with many members outside is first split by one further key, so documents meet
+there if they have any two keys in common.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ PARTS = 120
 PER_KEY = 4
 # Members outside the largest group of a list that may meet all of the list.
 FEW_OUTSIDE = 40
-# Other lists are split by the next keys of each member, taken two at a time.
-NEXT_KEYS = [(1, 2), (3, 4), (5, 6), (7, 8)]
+# Other lists are split by each of the next keys of a member.  They reach half way
+# round, so of any two common keys one is among the next of the other.
+NEXT_KEYS = PARTS // PER_KEY // 2
 # The estimate from 120 values strays from the similarity by more than this in
 # fewer than one pair of ten thousand, and groups hang together by many pairs.
 ESTIMATE_MARGIN = 0.15
@@ -161,14 +162,18 @@ def _outside(members: DataFrame, joined: DataFrame) -> DataFrame:
     labelled = members.join(joined, F.col("doc_id") == F.col("id"), "left").select(
         *members.columns, F.coalesce("component", "doc_id").alias("c")
     )
-    labelled = written(labelled, "near-labelled")
+    return _apart(written(labelled, "near-labelled"), F.col("doc_id") != F.col("a"))
+
+
+def _apart(labelled: DataFrame, wanted: Column) -> DataFrame:
+    """The ``wanted`` members of lists that hold several groups ``c``."""
     lists = (
         labelled.groupBy("key", "c").agg(F.count(F.lit(1)).alias("times"))
         .groupBy("key").agg(F.sum("times").alias("size"), F.max(F.struct("times", "c")).alias("most"))
         .select("key", F.col("most.c").alias("largest"), (F.col("size") - F.col("most.times")).alias("outside"))
         .where("outside > 0")
     )
-    return written(labelled.where("doc_id != a").join(lists, "key"), "near-apart")
+    return written(labelled.where(wanted).join(lists, "key"), "near-apart")
 
 
 def _pairs_apart(members: DataFrame, percent: int) -> DataFrame:
@@ -186,12 +191,14 @@ def _pairs_apart(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _split(members: DataFrame, heads: DataFrame) -> DataFrame:
-    """The members of each list dealt to smaller lists that share two more keys."""
-    later = lambda step: F.get("keys", (F.col("at") + step) % F.size("keys"))
-    onward = F.array(*[F.xxhash64("key", later(x), later(y)) for x, y in NEXT_KEYS])
+    """The members of each list dealt to smaller lists that share one more key."""
+    onward = F.transform(
+        F.sequence(F.lit(1), F.lit(NEXT_KEYS)),
+        lambda step: F.xxhash64("key", F.get("keys", (F.col("at") + step) % F.size("keys"))),
+    )
     return (
         members.join(heads.select("doc_id", "keys"), "doc_id")
-        .withColumn("key", F.explode(F.array_distinct(onward)))
+        .withColumn("key", F.explode(F.array_distinct(onward))).drop("keys")
     )
 
 
@@ -206,7 +213,8 @@ def _similar_pairs(heads: DataFrame, docs: DataFrame, words: int, percent: int)
     links = linked(stars, heads, docs, words, percent)
     apart = _outside(members, components(links))
     few = F.col("outside") <= FEW_OUTSIDE
-    pairs = _pairs_apart(apart.where(few), percent).union(_pairs_apart(_split(apart.where(~few), heads), percent))
+    smaller = written(_split(apart.where(~few).drop("largest", "outside"), heads), "near-split")
+    pairs = _pairs_apart(apart.where(few), percent).union(_pairs_apart(_apart(smaller, F.lit(True)), percent))
     return links.union(linked(pairs.distinct(), heads, docs, words, percent))
 
 
