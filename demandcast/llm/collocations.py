@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.llm.frames import discard, read_documents, written
-from demandcast.llm.quotient_filters import MAX_BITS, counted, merged, packed, permuted, restored, unpacked
+from demandcast.llm.quotient_filters import MAX_BITS, Filter, counted, merged, packed, permuted, restored, unpacked
 from demandcast.llm.text_hashes import text_steps
 from demandcast.llm.word_codes import coded_words
 
@@ -26,7 +26,7 @@ MIN_COUNT = 10
 TOP = 2000
 PART_PERCENT = 50
 CHUNK_WORDS = 2_000_000
-RANGE_ENTRIES = 2_000_000
+RANGE_ENTRIES = 1_000_000
 
 _lower = np.arange(256, dtype=np.uint8)
 _lower[65:91] += 32
@@ -120,20 +120,19 @@ def phrase_counts(chunks: DataFrame, words: DataFrame, min_count: int) -> DataFr
                 ids[of.field(0).to_numpy()] = of.field(1).to_numpy()
                 ids = ids[codes]
                 pair = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
-                triple = pair[:-1][np.diff(pair) == 1]
-                first = np.r_[np.zeros(len(pair), np.uint64), ids[triple]]
-                last = np.r_[pair + 1, triple + 2]
-                found = counted(*permuted(first, ids[last - 1], ids[last], bits), bits)
-                cuts = [*np.searchsorted(found.quotient, borders), len(found.quotient)]
-                rows = [
-                    (i, *packed(type(found)(*(x[a:b] for x in found))))
-                    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a
-                ]
-                kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
-                yield pa.record_batch(
-                    [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
-                    names=["range", "n", "steps", "rest", "count"],
-                )
+                for size in (2, 3):  # apart, as each takes much memory
+                    last = pair + 1 if size == 2 else pair[:-1][np.diff(pair) == 1] + 2
+                    first = ids[last - 2] if size == 3 else np.zeros(len(last), np.uint64)
+                    yield in_ranges(counted(*permuted(first, ids[last - 1], ids[last], bits), bits))
+
+    def in_ranges(found: Filter) -> pa.RecordBatch:
+        cuts = [*np.searchsorted(found.quotient, borders), len(found.quotient)]
+        rows = [(i, *packed(Filter(*(x[a:b] for x in found)))) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+        kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+        return pa.record_batch(
+            [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
+            names=["range", "n", "steps", "rest", "count"],
+        )
 
     def merge(table: pa.Table) -> pa.Table:
         parts = [unpacked(*row.values()) for row in table.drop(["range"]).to_pylist()]
