@@ -25,7 +25,7 @@ from demandcast.llm.word_codes import coded_words
 MIN_COUNT = 10
 TOP = 2000
 PART_PERCENT = 50
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 500_000
 RANGE_ENTRIES = 1_000_000
 
 _lower = np.arange(256, dtype=np.uint8)
@@ -62,7 +62,7 @@ def _chunk(lang: str, steps: list[tuple[np.ndarray, pa.Array]]) -> pa.RecordBatc
 
 
 def text_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` as chunks of some million words: ``lang``, ``codes`` and the vocabulary with its ``counts``."""
+    """``docs`` as chunks of about half a million words: ``lang``, ``codes`` and the vocabulary with its ``counts``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list] = {}
