@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.columns import CORE_CATEGORIES, WEATHER
+from demandcast.operators import hour_counts as C
 from demandcast.operators import hourly as H
 from demandcast.operators import reports as R
 from demandcast.plans.preparation import enriched_sales, landed_sales, landed_weather
 from demandcast.plans.preparation import hourly_orders_with_weather as _hourly_orders
+from demandcast.plans.preparation import orders_per_hour
 
 
 def hourly_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand per hour and category with mean weather and calendar parts."""
-    return H.hourly_category_counts(enriched_sales(spark, data_dir))
+    counts = C.line_counts(landed_sales(spark, data_dir), C.CATEGORY)
+    return C.demand_per_category(counts, landed_weather(spark, data_dir))
 
 
 def hourly_weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +32,8 @@ def demand_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_category_variety(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct products per date, hour of day and category with mean weather."""
-    return H.hourly_category_variety(enriched_sales(spark, data_dir))
+    counts = C.line_counts(landed_sales(spark, data_dir))
+    return C.variety_per_category(counts, landed_weather(spark, data_dir))
 
 
 def variety_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +42,8 @@ def variety_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def variety_pivot_weather_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Variety pivot keyed on date, hour and the five weather means."""
-    return H.variety_pivot_weather_key(hourly_category_variety(spark, data_dir))
+    """Variety pivot keyed on date, hour and the five weather means of each category's lines."""
+    return H.variety_pivot_weather_key(H.hourly_category_variety(enriched_sales(spark, data_dir)))
 
 
 def hourly_orders_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +53,7 @@ def hourly_orders_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekend_weekday_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean orders per hour of day, weekend against weekday."""
-    return R.weekend_weekday_orders(H.hourly_orders(enriched_sales(spark, data_dir)))
+    return R.weekend_weekday_orders(orders_per_hour(spark, data_dir))
 
 
 def monthly_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.operators import hour_counts
 from demandcast.operators.enrich import join_weather
-from demandcast.operators.hourly import hourly_orders
 from demandcast.operators.landing import dedupe_sales, land_sales, land_weather
 from demandcast.columns import ENRICHED_COLUMNS
 from demandcast.session import output_path
@@ -78,10 +78,17 @@ def enrich_sales_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*enriched.columns)
 
 
+def orders_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per hour across all shops with the hour's mean weather."""
+    counts = hour_counts.line_counts(landed_sales(spark, data_dir), ["hour_ts"])
+    return hour_counts.orders_per_hour(counts, landed_weather(spark, data_dir))
+
+
 def hourly_orders_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return orders per hour with the hour's mean weather."""
-    hourly = hourly_orders(enriched_sales(spark, data_dir))
-    return write_and_read(spark, hourly, output_path(spark, data_dir, "hourly/orders"))
+    return write_and_read(
+        spark, orders_per_hour(spark, data_dir), output_path(spark, data_dir, "hourly/orders")
+    )
 
 
 def dedupe_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
