@@ -13,17 +13,26 @@ from pyspark.sql import functions as F
 
 from demandcast.columns import SALES_SCHEMA, SCENARIO_SCHEMA, WEATHER_EXPORT_SCHEMA
 
+# Column that names the file a row came from.
+FILE = "_file"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside a folder of Parquet tables."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def _typed(df: DataFrame, schema) -> DataFrame:
+def _typed(df: DataFrame, schema, *others: str) -> DataFrame:
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise KeyError(f"input lacks columns {missing}")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields] + list(others))
+
+
+def read_files(spark: SparkSession, files: list[str], schema) -> DataFrame:
+    """Rows of the named Parquet files with the columns of ``schema`` and their ``file``."""
+    raw = spark.read.option("mergeSchema", True).parquet(*files).withColumn(FILE, F.col("_metadata.file_path"))
+    return _typed(raw, schema, FILE)
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
