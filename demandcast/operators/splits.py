@@ -1,31 +1,28 @@
 """Seeded, exact-size random splits that do not depend on partitioning.
 
-Every row gets a 64-bit hash of the seed and its key columns; the test part
-is the ``ceil(fraction * n)`` rows with the smallest (hash, key) values.
-Finding that cut needs no global sort:
-
-1. count rows per hash prefix (the top ``PREFIX_BITS`` bits),
-2. find the prefix bucket where the running count passes the cut,
-3. order only that bucket's distinct keys.
-
-Rows whose key and hash are equal are exact copies; they are handled as a
-count, so a key repeated a billion times is still one row of the small
-tables above.  Within such a copy group only the number of test rows is
-defined, and it is taken in parallel per task.
+Every row gets a 64-bit hash of the seed and its key columns; the test part is
+the ``ceil(fraction * n)`` rows with the smallest hashes.  The largest of them is
+found by radix selection: a histogram of the leading bits tells which bucket it
+lies in, and only the rows of that bucket are counted by the bits after those.
+One comparison then labels every row, without a sort, a shuffle or a join.
+
+Copies share their hash.  Where the cut falls among copies, the same selection on
+a second hash, of the row's place in the input, takes exactly as many as needed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.operators.series import test_count_of
 
-PREFIX_BITS = 20
-COARSE_BITS = 10
-HASH = "_split_hash"
+# Bits told apart in each round, and the number of rows whose hashes may be counted one by one.
+ROUND_BITS = 16
+FEW_ROWS = 1 << ROUND_BITS
+HASH, PLACE = "_split_hash", "_split_place"
 
 
 def seeded_hash(seed: int, cols: Sequence[str]) -> Column:
@@ -33,17 +30,32 @@ def seeded_hash(seed: int, cols: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(f"split-seed:{seed}"), *[F.col(c) for c in cols])
 
 
-def _prefix(h: Column) -> Column:
-    return F.shiftright(h, 64 - PREFIX_BITS)
+def _bucket_counts(hashes: DataFrame, shift: int) -> list[tuple[int, int]]:
+    """(leading bits, rows) in order; at most ``2 ** ROUND_BITS`` or ``FEW_ROWS`` entries."""
+    leading = F.shiftright(HASH, shift).alias("_bucket")
+    return sorted(tuple(r) for r in hashes.groupBy(leading).count().collect())
 
 
-def _bucket_of_cut(buckets: list[tuple[int, int]], k: int, before: int) -> tuple[int, int]:
-    """(bucket, rows before it) of the bucket where the running count reaches ``k``."""
-    for bucket, rows in sorted(buckets):
-        if before + rows >= k:
-            return bucket, before
-        before += rows
-    raise ValueError("the cut lies beyond the counted rows")
+def smallest_hashes(hashes: DataFrame, wanted) -> tuple[int, int, int] | None:
+    """(h, taken, copies): the smallest rows are those below ``h`` and ``taken`` of its ``copies``.
+
+    ``wanted`` gives their number from the number of all rows; None when it is 0.
+    """
+    shift = 64 - ROUND_BITS
+    counts = _bucket_counts(hashes, shift)
+    missing = wanted(sum(rows for _, rows in counts))
+    if not missing:
+        return None
+    while True:
+        for bucket, rows in counts:
+            if missing <= rows:
+                break
+            missing -= rows
+        if not shift:
+            return bucket, missing, rows
+        hashes = hashes.where(F.shiftright(HASH, shift) == bucket)
+        shift = shift - ROUND_BITS if rows > FEW_ROWS else 0
+        counts = _bucket_counts(hashes, shift)
 
 
 def seeded_split(
@@ -58,104 +70,15 @@ def seeded_split(
     order or partitioning.  Rows with equal keys are interchangeable; the
     number of them that goes to test is exact.
     """
-    key_cols = list(key_cols)
-    hashed = df.withColumn(HASH, seeded_hash(seed, key_cols))
-    histogram = hashed.groupBy(_prefix(F.col(HASH)).alias("_prefix")).agg(
-        F.count(F.lit(1)).alias("_rows")
-    )
-    # The histogram has at most 2**PREFIX_BITS rows whatever the input size.
-    # It is walked in two steps, so the driver only ever sees two lists of at
-    # most 2**COARSE_BITS counts: coarse buckets first, then the fine
-    # buckets inside the coarse bucket that holds the cut.
-    histogram = histogram.persist()
-    try:
-        fine_bits = PREFIX_BITS - COARSE_BITS
-        coarse = [
-            (r["_c"], r["_rows"])
-            for r in histogram.groupBy(F.shiftright("_prefix", fine_bits).alias("_c"))
-            .agg(F.sum("_rows").alias("_rows"))
-            .collect()
-        ]
-        n = sum(rows for _, rows in coarse)
-        k = test_count_of(n, test_fraction)
-        if k == 0:
-            return hashed.withColumn("split", F.lit("train")).drop(HASH)
-        cut_coarse, before_coarse = _bucket_of_cut(coarse, k, 0)
-        fine = [
-            (r["_prefix"], r["_rows"])
-            for r in histogram.filter(F.shiftright("_prefix", fine_bits) == cut_coarse)
-            .select("_prefix", "_rows")
-            .collect()
-        ]
-        cut_prefix, taken_before = _bucket_of_cut(fine, k, before_coarse)
-    finally:
-        histogram.unpersist()
-    need = k - taken_before
-
-    # Distinct keys of the cut bucket, in (hash, key) order, with their copy
-    # counts.  The key columns travel as one struct, whose equality and
-    # grouping treat NULL fields as equal, so copies with NULLs match.
-    in_cut = F.col("_p") == cut_prefix
-    key = F.struct(*[F.col(c) for c in key_cols]).alias("_key")
-    cut_keys = (
-        hashed.withColumn("_p", _prefix(F.col(HASH)))
-        .filter(in_cut)
-        .groupBy(HASH, key)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
-    order = Window.orderBy(HASH, "_key").rowsBetween(Window.unboundedPreceding, -1)
-    cut_keys = cut_keys.withColumn(
-        "_take",
-        F.greatest(
-            F.lit(0),
-            F.least(
-                F.col("_copies"),
-                F.lit(need) - F.coalesce(F.sum("_copies").over(order), F.lit(0)),
-            ),
-        ),
-    ).filter(F.col("_take") > 0)
-
-    # Rows outside the cut bucket are decided by their prefix alone: no join,
-    # so the big table is only filtered, never shuffled.
-    prefixed = hashed.withColumn("_p", _prefix(F.col(HASH)))
-    outside = prefixed.filter(~in_cut).withColumn(
-        "split", F.when(F.col("_p") < F.lit(cut_prefix), "test").otherwise("train")
-    )
-    # Rows of the cut bucket get their key's quota; a task takes copies in
-    # its own order, and a per-task count table spreads the quota over tasks.
-    keys = [HASH, "_key"]
-    inside = (
-        prefixed.filter(in_cut)
-        .withColumn("_key", key)
-        .join(cut_keys.select(*keys, "_take", "_copies"), keys, "left")
-    )
-    shared = F.col("_take").isNotNull() & (F.col("_take") < F.col("_copies"))
-    whole = inside.filter(~shared).withColumn(
-        "split", F.when(F.col("_take").isNotNull(), "test").otherwise("train")
-    )
-    task = F.spark_partition_id()
-    local = Window.partitionBy(*keys, "_task").orderBy(F.monotonically_increasing_id())
-    cut_rows = (
-        inside.filter(shared)
-        .withColumn("_task", task)
-        .withColumn("_local", F.row_number().over(local) - 1)
-    )
-    per_task = cut_rows.groupBy(*keys, "_task").agg(F.count(F.lit(1)).alias("_n"))
-    tasks_before = Window.partitionBy(*keys).orderBy("_task").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    per_task = per_task.withColumn(
-        "_task_offset", F.coalesce(F.sum("_n").over(tasks_before), F.lit(0))
-    ).drop("_n")
-    partial = cut_rows.join(per_task, [*keys, "_task"]).withColumn(
-        "split",
-        F.when(F.col("_task_offset") + F.col("_local") < F.col("_take"), "test").otherwise(
-            "train"
-        ),
-    )
-    columns = [*df.columns, "split"]
-    return (
-        outside.select(*columns)
-        .unionByName(whole.select(*columns))
-        .unionByName(partial.select(*columns))
-    )
+    hashed = df.withColumn(HASH, seeded_hash(seed, list(key_cols)))
+    cut = smallest_hashes(hashed.select(HASH), lambda n: test_count_of(n, test_fraction))
+    if cut is None:
+        return df.withColumn("split", F.lit("train"))
+    h, taken, copies = cut
+    test = F.col(HASH) <= h
+    if taken < copies:
+        hashed = hashed.withColumn(PLACE, F.xxhash64(F.monotonically_increasing_id()))
+        places = hashed.where(F.col(HASH) == h).select(F.col(PLACE).alias(HASH))
+        last, _, _ = smallest_hashes(places, lambda n: taken)
+        test = (F.col(HASH) < h) | ((F.col(HASH) == h) & (F.col(PLACE) <= last))
+    return hashed.withColumn("split", F.when(test, "test").otherwise("train")).select(*df.columns, "split")

@@ -1,7 +1,7 @@
 """Orders forecast: a regression forest over weather, calendar and recent orders.
 
 The hourly series is split by time (the latest fifth is held out), the
-forest is fitted once per session and input folder and reused by the
+forest is fitted once per session and state of the input files and reused by the
 metric, importance and plotting jobs.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from demandcast.columns import FOREST_WEATHER
 from demandcast.functions.calendar import is_weekend
+from demandcast.operators.file_log import input_stamp
 from demandcast.operators.forest import ForestSettings, complete_rows, fit_forest, importance_frame, predict_forest
 from demandcast.operators.metrics import mae, r2, rmse
 from demandcast.operators.reports import preview, rank_within
@@ -25,6 +26,7 @@ from demandcast.plans.features import (
 from demandcast.plans.preparation import hourly_orders_with_weather
 from demandcast.session import output_path
 from demandcast.sources.sinks import write_and_read
+from demandcast.sources.tables import table_path
 
 _FITTED: dict[tuple, tuple] = {}
 
@@ -43,13 +45,17 @@ def orders_forest(
     include_current: bool = True,
     settings: ForestSettings = ForestSettings(),
 ):
-    """(model, split feature table) of the orders forest, fitted once per session."""
+    """(model, split feature table) of the orders forest, fitted anew when the input files change."""
+    inputs = [table_path(data_dir, name) for name in ("shop_sales", "weather_hourly")]
     key = (spark.sparkContext.applicationId, data_dir, include_current, settings)
-    if key not in _FITTED:
+    stamp = input_stamp(spark, inputs)
+    if key not in _FITTED or _FITTED[key][2] != stamp:
+        if key in _FITTED:
+            _FITTED.pop(key)[1].unpersist()
         table = _split_features(spark, data_dir, include_current).cache()
         model = fit_forest(table.filter(F.col("split") == "train"), FOREST_FEATURES, "orders", settings)
-        _FITTED[key] = (model, table)
-    return _FITTED[key]
+        _FITTED[key] = (model, table, stamp)
+    return _FITTED[key][:2]
 
 
 def _test_forecast(spark: SparkSession, data_dir: str, include_current: bool) -> DataFrame:

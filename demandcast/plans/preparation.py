@@ -16,7 +16,7 @@ from demandcast.operators.enrich import join_weather
 from demandcast.operators.landing import dedupe_sales, land_sales, land_weather
 from demandcast.columns import ENRICHED_COLUMNS
 from demandcast.session import output_path
-from demandcast.sources.sinks import table_is_complete, write_and_read, write_table
+from demandcast.sources.sinks import current_table, publish_table, write_and_read, write_table
 from demandcast.sources.tables import read_sales, read_weather_export
 
 # Session setting: when "true", jobs read the enriched table that
@@ -40,9 +40,9 @@ def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     on and a committed enriched table exists, read from that table.
     """
     if spark.conf.get(REUSE_ENRICHED_CONF, "false") == "true":
-        path = output_path(spark, data_dir, "enriched/sales")
-        if table_is_complete(spark, path):
-            return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
+        table = current_table(spark, output_path(spark, data_dir, "enriched/sales"))
+        if table is not None:
+            return table.select(*ENRICHED_COLUMNS)
     return join_weather(landed_sales(spark, data_dir), landed_weather(spark, data_dir))
 
 
@@ -54,18 +54,15 @@ def land_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = land_sales(read_sales(spark, data_dir))
     write_table(landed.quarantine, output_path(spark, data_dir, "quarantine/sales_lines"))
     partitioned = landed.valid.withColumn("sale_date", F.to_date("hour_ts"))
-    write_table(
-        partitioned, output_path(spark, data_dir, "landed/sales_lines"), ["sale_date"]
-    )
-    back = spark.read.parquet(output_path(spark, data_dir, "landed/sales_lines"))
-    return back.select(*landed.valid.columns)
+    location = output_path(spark, data_dir, "landed/sales_lines")
+    return publish_table(spark, partitioned, location, ["sale_date"]).select(*landed.valid.columns)
 
 
 def land_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write typed, renamed weather hours and quarantine rows that do not parse."""
     landed = land_weather(read_weather_export(spark, data_dir))
     write_table(landed.quarantine, output_path(spark, data_dir, "quarantine/weather_hours"))
-    return write_and_read(
+    return publish_table(
         spark, landed.valid, output_path(spark, data_dir, "landed/weather_hours")
     )
 
@@ -73,9 +70,9 @@ def land_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_sales_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the enriched transaction table, partitioned by sale date."""
     enriched = enriched_sales(spark, data_dir)
-    path = output_path(spark, data_dir, "enriched/sales")
-    write_table(enriched.withColumn("sale_date", F.to_date("hour_ts")), path, ["sale_date"])
-    return spark.read.parquet(path).select(*enriched.columns)
+    partitioned = enriched.withColumn("sale_date", F.to_date("hour_ts"))
+    location = output_path(spark, data_dir, "enriched/sales")
+    return publish_table(spark, partitioned, location, ["sale_date"]).select(*enriched.columns)
 
 
 def orders_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +83,7 @@ def orders_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_orders_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return orders per hour with the hour's mean weather."""
-    return write_and_read(
+    return publish_table(
         spark, orders_per_hour(spark, data_dir), output_path(spark, data_dir, "hourly/orders")
     )
 

@@ -13,7 +13,7 @@ from demandcast.plans.features import forest_input_features
 from demandcast.plans.hourly import variety_table
 from demandcast.plans.preparation import enriched_sales
 from demandcast.session import output_path
-from demandcast.sources.sinks import path_exists, table_is_complete, write_table
+from demandcast.sources.sinks import current_table, publish_table, write_and_read
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -29,6 +29,13 @@ def split_hours(table: DataFrame, keys=("sale_date", "hour_of_day"), seed: int =
     return seeded_split(table, list(keys), seed, TEST_FRACTION)
 
 
+def written_variety_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variety table in a file, since a split reads its input more than once."""
+    return write_and_read(
+        spark, variety_table(spark, data_dir), output_path(spark, data_dir, "variety/hourly_table")
+    )
+
+
 def transaction_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded split of the enriched transaction rows: transaction_id and split."""
     return split_transactions(enriched_sales(spark, data_dir)).select("transaction_id", "split")
@@ -36,51 +43,60 @@ def transaction_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hour_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded split of the variety table's hours."""
-    return split_hours(variety_table(spark, data_dir)).select("sale_date", "hour_of_day", "split")
+    return split_hours(written_variety_table(spark, data_dir)).select("sale_date", "hour_of_day", "split")
+
+
+def demand_split_location(spark: SparkSession, data_dir: str) -> str:
+    return output_path(spark, data_dir, "splits/demand")
 
 
-def _saved_parts_complete(spark: SparkSession, location: str, required=()) -> bool:
-    """Both parts of a committed split table exist and the test part has ``required``."""
-    if not table_is_complete(spark, location):
-        return False
-    if not all(path_exists(spark, f"{location}/split={part}") for part in ("train", "test")):
-        return False
-    columns = spark.read.parquet(f"{location}/split=test").columns
-    return all(c in columns for c in required)
+def variety_split_location(spark: SparkSession, data_dir: str) -> str:
+    return output_path(spark, data_dir, "splits/variety")
 
 
-def _write_parts(split: DataFrame, location: str) -> None:
-    """Write train and test as the two partitions of one table, in one pass."""
-    write_table(split, location, ["split"])
+def build_transaction_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the current enriched rows anew and save both parts as one version."""
+    split = split_transactions(enriched_sales(spark, data_dir))
+    return publish_table(spark, split, demand_split_location(spark, data_dir), ["split"])
 
 
-def _read_parts(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(location)
+def build_variety_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the hours of the current variety table anew and save both parts as one version."""
+    split = split_hours(written_variety_table(spark, data_dir))
+    return publish_table(spark, split, variety_split_location(spark, data_dir), ["split"])
 
 
-def saved_transaction_split(
-    spark: SparkSession, data_dir: str, location: str | None = None
-) -> DataFrame:
+def saved_transaction_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched rows of the saved demand split, building and saving it when absent.
 
-    A saved split is reused as it is when both parts are committed, even
-    if the input changed since; otherwise it is computed, written as one
-    table partitioned by ``split`` (both parts from one pass), and read back.
+    A saved split is reused as it is when all its rows can be read, even if the
+    input changed since.
     """
-    location = location or output_path(spark, data_dir, "splits/demand")
-    if not _saved_parts_complete(spark, location):
-        _write_parts(split_transactions(enriched_sales(spark, data_dir)), location)
-    return _read_parts(spark, location)
+    saved = current_table(spark, demand_split_location(spark, data_dir), ["split", *ENRICHED_COLUMNS])
+    return saved if saved is not None else build_transaction_split(spark, data_dir)
 
 
-def saved_variety_split(
-    spark: SparkSession, data_dir: str, location: str | None = None
-) -> DataFrame:
+def saved_variety_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variety table rows of the saved hour split, rebuilt unless complete with targets."""
-    location = location or output_path(spark, data_dir, "splits/variety")
-    if not _saved_parts_complete(spark, location, variety_columns()):
-        _write_parts(split_hours(variety_table(spark, data_dir)), location)
-    return _read_parts(spark, location)
+    saved = current_table(spark, variety_split_location(spark, data_dir), ["split", *variety_columns()])
+    return saved if saved is not None else build_variety_split(spark, data_dir)
+
+
+def rebuild_saved_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace both saved splits by new ones over the current input; rows of each part.
+
+    The parts of a split change together: until the new version is complete, the
+    reuse jobs return the old one.
+    """
+    sizes = None
+    for name, build in (("demand", build_transaction_split), ("variety", build_variety_split)):
+        split = build(spark, data_dir)
+        counts = split.agg(*[F.count_if(F.col("split") == part).alias(part) for part in ("train", "test")])
+        rows = counts.select(
+            F.lit(name).alias("dataset"), F.expr("stack(2, 'train', train, 'test', test) AS (split, rows)")
+        )
+        sizes = rows if sizes is None else sizes.unionByName(rows)
+    return sizes
 
 
 def reuse_or_build_demand_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +113,7 @@ def split_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the three modelling tables and of their train and test parts."""
     orders = chronological_split(forest_input_features(spark, data_dir), "hour_ts")
     demand = split_transactions(enriched_sales(spark, data_dir))
-    variety = split_hours(variety_table(spark, data_dir))
+    variety = split_hours(written_variety_table(spark, data_dir))
     parts = []
     for name, df in (("orders", orders), ("demand", demand), ("variety", variety)):
         counts = df.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))

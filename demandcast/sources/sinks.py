@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -40,16 +42,76 @@ def write_and_read(
     return back.select(*df.columns)
 
 
+def publish_table(
+    spark: SparkSession, df: DataFrame, location: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write ``df`` as the new version of the table at ``location`` and return it.
+
+    A version has a folder of its own.  It becomes the current one by a last, small
+    file that names the folder and its number of rows, so readers see the old
+    version whole until then and the new one from then on.
+    """
+    folder = f"{location}/version-{uuid.uuid4().hex}"
+    write_table(df, folder, partition_by)
+    table = spark.read.parquet(folder).select(*df.columns)
+    pointer = spark.createDataFrame([(time.time_ns(), folder, table.count())], VERSION)
+    pointer.coalesce(1).write.mode("append").parquet(f"{location}/versions")
+    return table
+
+
+VERSION = "published long, folder string, rows long"
+
+
+def current_version(spark: SparkSession, location: str) -> str | None:
+    """Folder of the table version published last, None before the first."""
+    versions = f"{location}/versions"
+    if not path_exists(spark, versions):
+        return None
+    last = spark.read.schema(VERSION).parquet(versions).orderBy("published", ascending=False).first()
+    return last["folder"] if last else None
+
+
+def current_table(spark: SparkSession, location: str, required: Sequence[str] = ()) -> DataFrame | None:
+    """The table published last, or None where it lacks rows or ``required`` columns.
+
+    Damaged and missing files count as missing rows; storage and permission errors
+    are raised.
+    """
+    folder = current_version(spark, location)
+    if folder is None or not path_exists(spark, folder):
+        return None
+    rows = spark.read.schema(VERSION).parquet(f"{location}/versions").where(F.col("folder") == folder).first()["rows"]
+    # Any column will do to read the row counts that the files themselves hold.
+    readable = spark.read.schema("_any string").option("ignoreCorruptFiles", True).parquet(folder)
+    if readable.count() != rows:
+        return None
+    table = spark.read.parquet(folder)
+    return table if all(c in table.columns for c in required) else None
+
+
+CSV_OPTIONS = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "quoteAll": True,
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV folder with a header row."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Overwrite a CSV folder with a header row in each file.
+
+    All values are quoted and quotes are doubled, so text keeps its quotes,
+    backslashes, line breaks and outer spaces.  NULL and empty text look alike.
+    """
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a CSV folder with a header row, typed by ``schema`` or by inference."""
-    reader = spark.read.option("header", True).option("escape", '"')
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read what :func:`write_csv_table` wrote, typed by ``schema``."""
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
 def table_is_complete(spark: SparkSession, path: str, required: Sequence[str] = ()) -> bool:
