@@ -69,6 +69,19 @@ WEATHER_EXPORT_SCHEMA = T.StructType(
     ]
 )
 
+RECEIPT_SCHEMA = T.StructType(
+    [T.StructField("transaction_id", T.LongType()), T.StructField("receipt_id", T.LongType())]
+)
+
+# Every reading the weather service exported, with the time of its export.
+READING_SCHEMA = T.StructType(
+    [
+        T.StructField("reading_id", T.LongType()),
+        T.StructField("exported_at", T.TimestampNTZType()),
+        *WEATHER_EXPORT_SCHEMA.fields,
+    ]
+)
+
 SCENARIO_SCHEMA = T.StructType(
     [
         T.StructField("scenario_id", T.LongType()),

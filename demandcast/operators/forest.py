@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -12,6 +16,21 @@ from pyspark.sql import functions as F
 
 
 TRAINING_PARTITIONS = 8
+# Forests fitted side by side: each is a series of short jobs, which leave a cluster half idle.
+FITS_AT_ONCE = 4
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def fit_side_by_side(
+    spark: SparkSession, fit: Callable[[Item], Result], items: Sequence[Item], at_once: int = FITS_AT_ONCE
+) -> list[Result]:
+    """``fit`` of each item, in order, with a bounded number of fits running together."""
+    if not items:
+        return []
+    with ThreadPool(min(at_once, len(items))) as pool:
+        return pool.map(inheritable_thread_target(spark)(fit), items, chunksize=1)
 
 
 @dataclass(frozen=True)

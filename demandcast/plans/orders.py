@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from demandcast.columns import FOREST_WEATHER
 from demandcast.functions.calendar import is_weekend
 from demandcast.operators.file_log import input_stamp
-from demandcast.operators.forest import ForestSettings, complete_rows, fit_forest, importance_frame, predict_forest
+from demandcast.operators.forest import ForestSettings, complete_rows, fit_forest, fit_side_by_side, importance_frame, predict_forest
 from demandcast.operators.metrics import mae, r2, rmse
 from demandcast.operators.reports import preview, rank_within
 from demandcast.operators.series import chronological_split
@@ -162,20 +162,72 @@ def orders_forest_per_store(
         output_path(spark, data_dir, "orders/store_features"),
     ).cache()
     stores = sorted(r[0] for r in table.select("store_id").distinct().collect())
-    parts = []
-    for store in stores:
+
+    def forecast(store: int) -> DataFrame:
         mine = table.filter(F.col("store_id") == store)
         train = mine.filter(F.col("split") == "train")
         test = mine.filter(F.col("split") == "test")
         usable = complete_rows(train, [*FOREST_FEATURES, "orders"])
         if train.filter(usable).isEmpty():  # nothing to learn from; its hours keep their rows
-            parts.append(test.withColumn("predicted", F.lit(None).cast("double")))
-            continue
-        model = fit_forest(train, FOREST_FEATURES, "orders", settings)
-        parts.append(predict_forest(model, test, FOREST_FEATURES))
+            return test.withColumn("predicted", F.lit(None).cast("double"))
+        return predict_forest(fit_forest(train, FOREST_FEATURES, "orders", settings), test, FOREST_FEATURES)
+
+    parts = fit_side_by_side(spark, forecast, stores)
     if not parts:
         return table.limit(0).select("store_id", "hour_ts", "orders", F.lit(None).cast("double").alias("predicted"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("store_id", "hour_ts", "orders", "predicted")
+
+
+def backtest_orders_forecast(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Error of the orders forest in each month when it knows the earlier months only.
+
+    Next to it stands the error of repeating the orders of a week before.  Both
+    count the same hours: those with all features and with sales a week before.
+    """
+    hourly = hourly_orders_with_weather(spark, data_dir)
+    week_before = hourly.select(
+        F.timestamp_add("HOUR", F.lit(7 * 24), F.col("hour_ts")).alias("hour_ts"), F.col("orders").alias("naive")
+    )
+    features = orders_features(hourly, include_current=False).join(week_before, "hour_ts", "left")
+    complete = complete_rows(features, FOREST_FEATURES)
+    table = write_and_read(
+        spark,
+        features.withColumn("month_start", F.trunc("hour_ts", "month")).withColumn(
+            "scored", complete & F.col("naive").isNotNull()
+        ),
+        output_path(spark, data_dir, "orders/backtest"),
+    ).cache()
+    months = sorted(
+        tuple(r)
+        for r in table.groupBy("month_start")
+        .agg(
+            F.count(F.lit(1)),
+            F.count_if("scored"),
+            F.avg(F.when(F.col("scored"), F.abs(F.col("orders") - F.col("naive")))),
+        )
+        .collect()
+    )
+
+    def forest_error(month) -> float | None:
+        train = table.where(F.col("month_start") < month)
+        scored = table.where((F.col("month_start") == month) & F.col("scored"))
+        if scored.isEmpty() or train.where(complete_rows(train, FOREST_FEATURES)).isEmpty():
+            return None
+        predicted = predict_forest(fit_forest(train, FOREST_FEATURES, "orders", settings), scored, FOREST_FEATURES)
+        return predicted.agg(mae(F.col("orders").cast("double"), F.col("predicted"))).first()[0]
+
+    errors = fit_side_by_side(spark, forest_error, [m[0] for m in months[1:]])
+    rows, n_train = [], 0
+    for (month, n_test, n_scored, naive_mae), before, forest_mae in zip(months[1:], months, errors):
+        n_train += before[1]
+        rows.append((month, n_train, n_test, n_scored, naive_mae, forest_mae))
+    table.unpersist()
+    return spark.createDataFrame(
+        rows,
+        "month_start date, n_train bigint, n_test bigint, n_scored bigint, naive_mae double, forest_mae double",
+    )

@@ -11,7 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.columns import SALES_SCHEMA, SCENARIO_SCHEMA, WEATHER_EXPORT_SCHEMA
+from demandcast.columns import (
+    READING_SCHEMA,
+    RECEIPT_SCHEMA,
+    SALES_SCHEMA,
+    SCENARIO_SCHEMA,
+    WEATHER_EXPORT_SCHEMA,
+)
 
 # Column that names the file a row came from.
 FILE = "_file"
@@ -52,3 +58,13 @@ def read_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return _typed(
         spark.read.parquet(table_path(data_dir, "what_if_scenarios")), SCENARIO_SCHEMA
     )
+
+
+def read_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which receipt each till line was paid on (``receipt_lines``)."""
+    return _typed(spark.read.parquet(table_path(data_dir, "receipt_lines")), RECEIPT_SCHEMA)
+
+
+def read_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All exported weather readings, revisions included (``weather_exports``)."""
+    return _typed(spark.read.parquet(table_path(data_dir, "weather_exports")), READING_SCHEMA)
