@@ -6,16 +6,16 @@ values, four neighbouring ones at a time, bring similar documents together; the
 share of equal values estimates their similarity and drops most chance
 meetings; the rest is decided on the full sets.
 
-Long lists never produce all their pairs.  Every member is compared with the
-first of its list, which settles most members of a large group of copies.  The
-few members outside the largest group of a list then meet all others.  A list
-with many members outside is first split by one further key, so documents meet
-there if they have any two keys in common.
+Lists never produce all their pairs.  Every member is compared with the first of
+its list, which settles most members of a large group of copies.  Lists that still
+hold several groups are settled by an exact join: sets that are similar enough
+share one of their rarest shingles, and the rarest shingles have few owners.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +27,6 @@ from demandcast.llm.text_hashes import mixed, shingle_sets
 
 PARTS = 120
 PER_KEY = 4
-# Members outside the largest group of a list that may meet all of the list.
-FEW_OUTSIDE = 40
-# Other lists are split by each of the next keys of a member.  They reach half way
-# round, so of any two common keys one is among the next of the other.
-NEXT_KEYS = PARTS // PER_KEY // 2
 # The estimate from 120 values strays from the similarity by more than this in
 # fewer than one pair of ten thousand, and groups hang together by many pairs.
 ESTIMATE_MARGIN = 0.15
@@ -131,7 +126,8 @@ def components(links: DataFrame) -> DataFrame:
     labels = written(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("id")).alias("component")), "near-labels")
     while True:
         near = (
-            both.join(labels, both["b"] == labels["id"]).groupBy("a").agg(F.min("component").alias("near"))
+            both.join(labels.select(F.col("id").alias("b"), "component"), "b")
+            .groupBy("a").agg(F.min("component").alias("near"))
         )
         stepped = labels.join(near, F.col("id") == F.col("a")).select(
             "id", F.col("component").alias("old"), F.least("component", "near").alias("to")
@@ -143,8 +139,10 @@ def components(links: DataFrame) -> DataFrame:
             ),
             "near-labels",
         )
-        labels = moved.select("id", "component")
+        discard(labels)
+        labels = moved
         if moved.where("component != old").isEmpty():
+            discard(both)
             return labels
 
 
@@ -154,56 +152,85 @@ def _shared_lists(postings: DataFrame) -> DataFrame:
     return written(postings.join(lists.drop("size"), "key"), "near-lists")
 
 
-def _outside(members: DataFrame, joined: DataFrame) -> DataFrame:
-    """Members of lists with several groups: their group ``c``, the ``largest`` and the number ``outside`` it.
-
-    The first member of a list has met all others and is left out.
-    """
+def _labelled(members: DataFrame, *links: DataFrame) -> DataFrame:
+    """``members`` of lists with the group ``c`` that the links put them in."""
+    joined = components(reduce(DataFrame.union, links))
     labelled = members.join(joined, F.col("doc_id") == F.col("id"), "left").select(
-        *members.columns, F.coalesce("component", "doc_id").alias("c")
+        "key", "doc_id", "n", F.coalesce("component", "doc_id").alias("c")
     )
-    return _apart(written(labelled, "near-labelled"), F.col("doc_id") != F.col("a"))
+    labelled = written(labelled, "near-labelled")
+    discard(joined)
+    return labelled
+
 
+def _contested(labelled: DataFrame) -> DataFrame:
+    """``doc_id``, ``n`` and group ``c`` of all members of lists that hold several groups."""
+    lists = labelled.groupBy("key").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low != high")
+    return written(labelled.join(lists, "key", "left_semi").select("doc_id", "n", "c").distinct(), "near-contested")
 
-def _apart(labelled: DataFrame, wanted: Column) -> DataFrame:
-    """The ``wanted`` members of lists that hold several groups ``c``."""
-    lists = (
-        labelled.groupBy("key", "c").agg(F.count(F.lit(1)).alias("times"))
-        .groupBy("key").agg(F.sum("times").alias("size"), F.max(F.struct("times", "c")).alias("most"))
-        .select("key", F.col("most.c").alias("largest"), (F.col("size") - F.col("most.times")).alias("outside"))
-        .where("outside > 0")
+
+def _shared_counts(members: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """``members`` with the number of their shingles that some other of them has too."""
+    sets = full_sets(docs.join(members, "doc_id", "left_semi"), words)
+    own = (
+        sets.select("id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle").agg(F.count(F.lit(1)).alias("times"), F.min("id").alias("doc_id"))
+        .where("times = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("alone"))
     )
-    return written(labelled.where(wanted).join(lists, "key"), "near-apart")
+    shared = (F.col("n") - F.coalesce("alone", F.lit(0))).alias("shared")
+    return members.join(own, "doc_id", "left").select("doc_id", "n", "c", shared)
 
 
-def _pairs_apart(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of each member outside the largest group with those of other groups.
+def _able(labelled: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Members of lists with several groups that share enough shingles to be similar to any other."""
+    contested = _contested(labelled)
+    enough = 100 * F.col("shared") >= percent * F.col("n")
+    found = written(_shared_counts(contested, docs, words).where(enough), "near-able")
+    discard(labelled, contested)
+    return found
 
-    Sets of too different size form no pair.
-    """
-    outside = members.where("c != largest").select("key", F.col("doc_id").alias("x"), F.col("c").alias("of_x"), F.col("n").alias("n_x"))
-    return (
-        members.join(outside, "key")
-        .where("c != of_x AND (c = largest OR doc_id > x)")
-        .where(100 * F.least("n", "n_x") >= percent * F.greatest("n", "n_x"))
-        .select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b"))
-    )
 
+def _rare_meetings(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) from different groups that can be similar enough.
 
-def _split(members: DataFrame, heads: DataFrame) -> DataFrame:
-    """The members of each list dealt to smaller lists that share one more key."""
-    onward = F.transform(
-        F.sequence(F.lit(1), F.lit(NEXT_KEYS)),
-        lambda step: F.xxhash64("key", F.get("keys", (F.col("at") + step) % F.size("keys"))),
+    Two such sets have one of their rarest shingles in common: if all of these
+    were missing in the other set, too few would be left.  Nor can they be similar
+    if too few shingles of either are in any other set.
+    """
+    sets = written(
+        full_sets(docs.join(members, "doc_id", "left_semi"), words).select(
+            F.col("id").alias("doc_id"), F.explode("shingles").alias("shingle")
+        ),
+        "near-shingles",
+    )
+    times = sets.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    rarest = F.sort_array(F.collect_list(F.struct("times", "shingle")))
+    # At least ``least`` shingles are common to a set and any similar one, and ``least_as_smaller`` if that
+    # one is no smaller.  Shingles that a set has alone are never common, so they are left out before.
+    least = F.expr(f"({percent} * n + 99) div 100")
+    least_as_smaller = F.expr(f"(2 * {percent} * n + 99 + {percent}) div (100 + {percent})")
+    rare = written(
+        sets.join(times, "shingle").groupBy("doc_id").agg(rarest.alias("rarest")).join(members, "doc_id")
+        .select("doc_id", "n", "c", "shared", F.posexplode("rarest").alias("at", "of"))
+        .where(F.col("at") <= F.col("shared") - least)
+        .select("doc_id", "n", "c", "shared", (F.col("at") <= F.col("shared") - least_as_smaller).alias("first"), "of.shingle"),
+        "near-rare",
     )
-    return (
-        members.join(heads.select("doc_id", "keys"), "doc_id")
-        .withColumn("key", F.explode(F.array_distinct(onward))).drop("keys")
+    larger = rare.select("shingle", *[F.col(x).alias(f"{x}_b") for x in ("doc_id", "n", "c", "shared")])
+    common = F.least("shared", "shared_b")
+    pairs = (
+        rare.where("first").join(larger, "shingle")
+        .where((F.col("c") != F.col("c_b")) & (F.struct("n", "doc_id") < F.struct("n_b", "doc_id_b")))
+        .where(100 * common >= percent * (F.col("n") + F.col("n_b") - common))
+        .select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct()
     )
+    found = written(pairs, "near-pairs")
+    discard(sets, rare)
+    return found
 
 
-def _similar_pairs(heads: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all ``heads`` which similar pairs connect."""
+def _similar_pairs(heads: DataFrame, docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, ...]:
+    """Tables of links (a, b) that together connect all ``heads`` which similar pairs connect."""
     # A smaller set differs from any other by too much.
     postings = heads.where(100 * F.col("n") >= percent * (F.col("n") + 1)).select(
         "doc_id", "n", F.posexplode("keys").alias("at", "key")
@@ -211,11 +238,20 @@ def _similar_pairs(heads: DataFrame, docs: DataFrame, words: int, percent: int)
     members = _shared_lists(postings)
     stars = members.where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     links = linked(stars, heads, docs, words, percent)
-    apart = _outside(members, components(links))
-    few = F.col("outside") <= FEW_OUTSIDE
-    smaller = written(_split(apart.where(~few).drop("largest", "outside"), heads), "near-split")
-    pairs = _pairs_apart(apart.where(few), percent).union(_pairs_apart(_apart(smaller, F.lit(True)), percent))
-    return links.union(linked(pairs.distinct(), heads, docs, words, percent))
+    able = _able(_labelled(members, links), docs, words, percent)
+    # A list's first member may itself differ much; the one with the fewest shingles of its own is the most typical.
+    lists = written(members.select("key", "doc_id").join(able, "doc_id"), "near-lists")
+    typical = lists.groupBy("key").agg(F.max_by(F.struct("doc_id", "c"), F.col("shared") - F.col("n")).alias("of"))
+    stars = (
+        lists.join(typical, "key").where(F.col("c") != F.col("of.c"))
+        .select(F.least("doc_id", "of.doc_id").alias("a"), F.greatest("doc_id", "of.doc_id").alias("b")).distinct()
+    )
+    second = linked(stars, heads, docs, words, percent)
+    left = _able(_labelled(lists.select("key", "doc_id", "n"), links, second), docs, words, percent)
+    pairs = _rare_meetings(left, docs, words, percent)
+    third = linked(pairs, heads, docs, words, percent)
+    discard(members, able, lists, left, pairs)
+    return links, second, third
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -235,18 +271,22 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     heads = written(
         sketched.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "near-heads"
     )
-    labels = components(_similar_pairs(heads, docs, words, percent))
-    discard(heads)
+    links = _similar_pairs(heads, docs, words, percent)
+    labels = components(reduce(DataFrame.union, links))
+    discard(heads, *links)
     of_class = same.join(labels, F.col("first") == F.col("id"), "left").select(
         F.col("n").alias("__n"), F.col("digest").alias("__digest"), F.coalesce("component", "first").alias("component")
     )
-    return (
+    groups = (
         sketched.join(of_class, (F.col("n") == F.col("__n")) & (F.col("digest") == F.col("__digest")), "left")
         .select(
             "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
         )
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
+    found = written(groups, "near-groups")
+    discard(sketched, same, labels)
+    return found
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
