@@ -2,15 +2,19 @@
 
 Each stage takes what the one before has kept.  Its result is written as Parquet
 to shared storage and read again, so a lost executor costs one stage at most.
+Work tables go as soon as the next stage begins, and only the last result stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.llm.bpe_stream import tokenizer_text
-from demandcast.llm.frames import WHITE_SPACE, read_documents, written
+from demandcast.llm.frames import WHITE_SPACE, discard, read_documents, work_tables, written
 from demandcast.llm.line_runs import drop_repeated_lines
 from demandcast.llm.near_duplicates import near_duplicate_groups
 from demandcast.llm.packing import pack_documents
@@ -25,20 +29,48 @@ def _same_columns(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for each row as ``doc_id``, and the given one as ``__id``.
+    """``docs`` with an id of its own for each row as ``doc_id``, and the given one as ``__id``.
 
-    Numbers rise with the given id, so the same copies count as the earliest.
-    They are written, since a second count could deal them otherwise.
+    Where ids are missing or repeated, rows get numbers that rise with the given
+    id, so the same copies count as the earliest.  The numbers are written, since a
+    second count could deal them otherwise.
     """
-    rows = docs.withColumn("__id", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id())
+    rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    docs = docs.withColumn("__id", F.col("doc_id"))
+    if rows == ids:
+        return docs
+    rows = docs.withColumn("doc_id", F.monotonically_increasing_id())
     return written(rows.orderBy("__id", "doc_id").withColumn("doc_id", F.monotonically_increasing_id()), "numbered")
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+_left: list[DataFrame] = []
+
+
+def _tidy(stage: Stage) -> Stage:
+    """``stage``, which first deletes the work tables of stages before it, unless ``docs`` still reads them."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        read = docs.inputFiles()
+        done = [t for t in _left if not any(t.work_folder in file for file in read)]
+        discard(*done)
+        _left[:] = [t for t in _left if t not in done]
+        with work_tables() as tables:
+            result = stage(spark, docs, data_dir)
+        _left.extend(tables)
+        return result
+
+    return run_stage
+
+
+@_tidy
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that fail the quality rules of their language and source."""
     return apply_quality_rules(docs, into="__quality").where("__quality.kept").select(*docs.columns)
 
 
+@_tidy
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Deletes later copies of repeated passages, and documents that held nothing else.
 
@@ -50,6 +82,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return _same_columns(left.withColumn("doc_id", F.col("__id")), docs)
 
 
+@_tidy
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates.
 
@@ -60,11 +93,13 @@ def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return kept.withColumn("doc_id", F.col("__id")).select(*docs.columns)
 
 
+@_tidy
 def secret_scan(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Blanks out passwords and keys."""
     return _same_columns(redact_secrets(docs, tokenizer_text()), docs)
 
 
+@_tidy
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents, placed in training sequences."""
     return pack_documents(docs, tokenizer_text())
@@ -81,7 +116,12 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the whole ``documents`` table; returns the packed pieces."""
-    docs = read_documents(spark, data_dir)
+    docs, before = read_documents(spark, data_dir), None
     for name, stage in STAGES:
         docs = written(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        if before is not None:
+            discard(before)
+        before = docs
+    discard(*_left)
+    _left.clear()
     return docs

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +36,25 @@ def written(df: DataFrame, name: str) -> DataFrame:
     df.write.parquet(folder)
     table = spark.read.schema(df.schema).parquet(folder)
     table.work_folder = folder
+    for tables in _collecting:
+        tables.append(table)
     return table
 
 
+_collecting: list[list[DataFrame]] = []
+
+
+@contextmanager
+def work_tables() -> Iterator[list[DataFrame]]:
+    """Collects the tables that :func:`written` makes inside the block."""
+    tables: list[DataFrame] = []
+    _collecting.append(tables)
+    try:
+        yield tables
+    finally:
+        _collecting.remove(tables)
+
+
 def discard(*tables: DataFrame) -> None:
     """Deletes tables made by :func:`written` that no later step reads."""
     for table in tables:

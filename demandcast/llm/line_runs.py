@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm.frames import read_documents, words_of, written
+from demandcast.llm.frames import discard, read_documents, words_of, written
 
 MIN_WORDS = 50
 
@@ -48,8 +48,10 @@ def _ranked(runs: DataFrame, keys: list[str]) -> DataFrame:
     """
     repeated = runs.groupBy(*keys).agg(F.count(F.lit(1)).alias("times")).where("times > 1")
     names = repeated.orderBy(*keys).select(*keys, F.monotonically_increasing_id().alias("__rank"))
-    ranked = runs.join(written(names, "line-ranks"), keys).drop(*keys)
-    return written(ranked.withColumnRenamed("__rank", "rank"), "line-runs")
+    names = written(names, "line-ranks")
+    ranked = written(runs.join(names, keys).drop(*keys).withColumnRenamed("__rank", "rank"), "line-runs")
+    discard(names)
+    return ranked
 
 
 def _passages(lines: DataFrame, min_words: int) -> DataFrame:
@@ -96,6 +98,7 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     longest = runs.agg(F.max("size")).first()[0] or 0
 
     level, at, named = _ranked(lines.select("row", "pos", "id"), ["id"]), 1, []
+    levels = [level]
     while at <= longest:
         wanted = runs.where(F.col("size").between(at, 2 * at - 1))
         head = level.select("row", F.col("pos").alias("first"), F.col("rank").alias("head"))
@@ -107,6 +110,7 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         if 2 * at <= longest:
             onward = level.select("row", (F.col("pos") - at).alias("pos"), F.col("rank").alias("onward"))
             level = _ranked(level.join(onward, ["row", "pos"]), ["rank", "onward"])
+            levels.append(level)
         at *= 2
     if not named:
         return runs.select("row", F.array().cast("array<int>").alias("lines")).limit(0)
@@ -120,9 +124,12 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .select("row", F.explode(F.sequence("first", F.col("first") + F.col("size") - 1)).alias("pos"))
         .distinct()
     )
-    return copies.join(lines.select("row", "pos", "line").distinct(), ["row", "pos"]).groupBy("row").agg(
+    removed = copies.join(lines.select("row", "pos", "line").distinct(), ["row", "pos"]).groupBy("row").agg(
         F.collect_set("line").alias("lines")
     )
+    found = written(removed, "line-copies")
+    discard(lines, runs, passages, *levels)
+    return found
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

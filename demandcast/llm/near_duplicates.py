@@ -102,7 +102,7 @@ def linked(pairs: DataFrame, sketched: DataFrame, docs: DataFrame, words: int, p
         .select("a", "b")
     )
     likely = written(likely, "near-likely")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
     sets = written(full_sets(docs.join(wanted, "doc_id", "left_semi"), words), "near-sets")
     common = F.size(F.array_intersect("x", "y"))
     found = written(
@@ -213,11 +213,12 @@ def _rare_meetings(members: DataFrame, docs: DataFrame, words: int, percent: int
         sets.join(times, "shingle").groupBy("doc_id").agg(rarest.alias("rarest")).join(members, "doc_id")
         .select("doc_id", "n", "c", "shared", F.posexplode("rarest").alias("at", "of"))
         .where(F.col("at") <= F.col("shared") - least)
-        .select("doc_id", "n", "c", "shared", (F.col("at") <= F.col("shared") - least_as_smaller).alias("first"), "of.shingle"),
+        .select("doc_id", "n", "c", "shared", "at", (F.col("at") <= F.col("shared") - least_as_smaller).alias("first"), "of.shingle"),
         "near-rare",
     )
-    larger = rare.select("shingle", *[F.col(x).alias(f"{x}_b") for x in ("doc_id", "n", "c", "shared")])
-    common = F.least("shared", "shared_b")
+    larger = rare.select("shingle", *[F.col(x).alias(f"{x}_b") for x in ("doc_id", "n", "c", "shared", "at")])
+    # Nothing rarer than the first common shingle is common.
+    common = F.least(F.col("shared") - F.col("at"), F.col("shared_b") - F.col("at_b"))
     pairs = (
         rare.where("first").join(larger, "shingle")
         .where((F.col("c") != F.col("c_b")) & (F.struct("n", "doc_id") < F.struct("n_b", "doc_id_b")))
@@ -236,6 +237,8 @@ def _similar_pairs(heads: DataFrame, docs: DataFrame, words: int, percent: int)
         "doc_id", "n", F.posexplode("keys").alias("at", "key")
     )
     members = _shared_lists(postings)
+    # Later steps need the texts of these documents only.
+    docs = written(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "near-texts")
     stars = members.where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     links = linked(stars, heads, docs, words, percent)
     able = _able(_labelled(members, links), docs, words, percent)
@@ -250,7 +253,7 @@ def _similar_pairs(heads: DataFrame, docs: DataFrame, words: int, percent: int)
     left = _able(_labelled(lists.select("key", "doc_id", "n"), links, second), docs, words, percent)
     pairs = _rare_meetings(left, docs, words, percent)
     third = linked(pairs, heads, docs, words, percent)
-    discard(members, able, lists, left, pairs)
+    discard(docs, members, able, lists, left, pairs)
     return links, second, third
 
 

@@ -230,4 +230,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = written(
         docs.select("doc_id", "lang", "source", measures(F.col("text")).alias("quality")), "quality-measures"
     )
-    return judge(measured).select("doc_id", "quality.*")
+    judged = judge(measured).select("doc_id", "quality.*")
+    return judged.select(*[c for c in judged.columns if c != "n_lines"], "n_lines")
