@@ -8,7 +8,7 @@ Work tables go as soon as the next stage begins, and only the last result stays.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,12 +47,18 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 _left: list[DataFrame] = []
 
 
-def _tidy(stage: Stage) -> Stage:
-    """``stage``, which first deletes the work tables of stages before it, unless ``docs`` still reads them."""
+def _tidy(stage: Stage, first: bool = False) -> Stage:
+    """``stage``, which first deletes the work tables of stages before it, unless ``docs`` still reads them.
+
+    The ``first`` stage begins a new run and leaves an earlier one alone, whose
+    caller may still read its result.
+    """
 
     @wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-        read = docs.inputFiles()
+        if first:
+            _left.clear()
+        read = docs.inputFiles() if _left else []
         done = [t for t in _left if not any(t.work_folder in file for file in read)]
         discard(*done)
         _left[:] = [t for t in _left if t not in done]
@@ -64,7 +70,7 @@ def _tidy(stage: Stage) -> Stage:
     return run_stage
 
 
-@_tidy
+@partial(_tidy, first=True)
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that fail the quality rules of their language and source."""
     return apply_quality_rules(docs, into="__quality").where("__quality.kept").select(*docs.columns)

@@ -83,6 +83,15 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(hashed, f"id {dict(docs.dtypes)['doc_id']}, shingles array<long>")
 
 
+def _of_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``docs`` whose id is in ``wanted``.
+
+    The ids are written first.  Spark then knows how many there are, and moves the
+    texts only if the ids are too many to be sent to every executor.
+    """
+    return docs.join(written(wanted.select("doc_id").distinct(), "near-ids"), "doc_id", "left_semi")
+
+
 def _estimated(a: Column, b: Column) -> Column:
     """Share of equal retained values among parts that either document fills."""
     both = F.zip_with(a, b, lambda x, y: F.when((x == 0) & (y == 0), None).otherwise((x == y).cast("int")))
@@ -102,8 +111,8 @@ def linked(pairs: DataFrame, sketched: DataFrame, docs: DataFrame, words: int, p
         .select("a", "b")
     )
     likely = written(likely, "near-likely")
-    wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    sets = written(full_sets(docs.join(wanted, "doc_id", "left_semi"), words), "near-sets")
+    wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b"))
+    sets = written(full_sets(_of_ids(docs, wanted), words), "near-sets")
     common = F.size(F.array_intersect("x", "y"))
     found = written(
         likely.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
@@ -171,7 +180,7 @@ def _contested(labelled: DataFrame) -> DataFrame:
 
 def _shared_counts(members: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """``members`` with the number of their shingles that some other of them has too."""
-    sets = full_sets(docs.join(members, "doc_id", "left_semi"), words)
+    sets = full_sets(_of_ids(docs, members), words)
     own = (
         sets.select("id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle").agg(F.count(F.lit(1)).alias("times"), F.min("id").alias("doc_id"))
@@ -198,7 +207,7 @@ def _rare_meetings(members: DataFrame, docs: DataFrame, words: int, percent: int
     if too few shingles of either are in any other set.
     """
     sets = written(
-        full_sets(docs.join(members, "doc_id", "left_semi"), words).select(
+        full_sets(_of_ids(docs, members), words).select(
             F.col("id").alias("doc_id"), F.explode("shingles").alias("shingle")
         ),
         "near-shingles",
@@ -238,7 +247,7 @@ def _similar_pairs(heads: DataFrame, docs: DataFrame, words: int, percent: int)
     )
     members = _shared_lists(postings)
     # Later steps need the texts of these documents only.
-    docs = written(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "near-texts")
+    docs = written(_of_ids(docs, members), "near-texts")
     stars = members.where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     links = linked(stars, heads, docs, words, percent)
     able = _able(_labelled(members, links), docs, words, percent)
