@@ -20,20 +20,6 @@ def _weather_means(prefix: str = "") -> list:
     return [F.avg(F.col(w)).alias(prefix + w) for w in WEATHER]
 
 
-def hourly_orders(enriched: DataFrame) -> DataFrame:
-    """Orders per hour across all shops, with the hour's mean weather.
-
-    ``orders`` counts rows with a transaction id: repeated lines and lines
-    doubled by a repeated weather hour count each time.  Hours without sales
-    have no row.
-    """
-    return (
-        enriched.filter(F.col("hour_ts").isNotNull())
-        .groupBy("hour_ts")
-        .agg(F.count("transaction_id").alias("orders"), *_weather_means())
-    )
-
-
 def hourly_orders_by_store(enriched: DataFrame) -> DataFrame:
     """Orders per shop and hour with the group's mean weather."""
     return (
