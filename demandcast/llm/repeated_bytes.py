@@ -4,8 +4,10 @@ A string counts when it has at least 100 bytes and also starts earlier in the
 corpus.  Sorting all suffixes would bring equal strings together, but most never
 repeat.  Each 100-byte window is therefore dealt by the smallest hash of the
 32-byte strings inside it, which equal windows share, and neighbouring windows
-with the same hash travel as one slice.  Slices with a hash of their own are
-settled.  For the others each task sorts the windows: a multikey sort on a few
+with the same hash form one slice.  Slices with a hash of their own are settled,
+and so are copies of a whole slice: only its place and a digest travel, and all but
+the earliest are covered.  Bytes are sent for the earliest of each content, if other
+contents share its hash.  There each task sorts the windows: a multikey sort on a few
 eight-byte keys splits most of them, and blind tries order the groups that still
 have a long common prefix.
 """
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.llm.frames import read_documents
-from demandcast.llm.text_hashes import gram_hashes, text_steps
+from demandcast.llm.text_hashes import gram_hashes, mixed, stretch_hashes, text_steps
 
 WIDTH = 100
 GRAM = 32
@@ -145,7 +147,7 @@ def later_windows(slices: list[tuple]) -> Iterator[tuple[int, int, int]]:
     where other slices share its key, or where its text repeats in itself.
     """
     first: dict[bytes, tuple] = {}
-    for piece in sorted(slices, key=lambda s: (s[1] is not None, s[1] or 0, s[2], s[3])):
+    for piece in sorted(slices, key=lambda s: (s[1] is not None, *s[1:4])):
         _, _, row, start, _, content = piece
         if content in first:
             if first[content][2:4] != (row, start):
@@ -173,6 +175,45 @@ def later_windows(slices: list[tuple]) -> Iterator[tuple[int, int, int]]:
             yield row, start + int(inner[run[0]]), start + int(inner[run[-1]]) + WIDTH
 
 
+def _joined(text: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of each stretch of neighbouring slices of one text."""
+    if not len(text):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    apart = (text[1:] != text[:-1]) | (start[1:] != start[:-1] + size[:-1])
+    return np.flatnonzero(np.r_[True, apart]), np.flatnonzero(np.r_[apart, True])
+
+
+def placed_slices(data: np.ndarray, borders: np.ndarray, doc_ids: list, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Slices of a group of texts: text, first window, window count, hash, digest, periodic, copy.
+
+    Of slices with equal bytes the earliest stays.  The others are copies, joined
+    with their neighbours and dealt by a hash of their place, so that a passage
+    that very many texts share does not send them all to one task.
+    """
+    text, start, size, key, periodic = window_slices(data, borders)
+    digest = stretch_hashes(data, borders[text] + start, borders[text] + start + size + WIDTH - 1).view(np.int64)
+    order = sorted(range(len(rows)), key=lambda i: (doc_ids[i] is not None, doc_ids[i], rows[i]))
+    new = np.r_[0, np.diff(rows[order]) != 0]  # rows equal in id and text hold the same place
+    place = np.zeros(len(rows), np.int64)
+    place[order] = np.cumsum(new)
+    place = place[text]
+
+    by = np.lexsort((start, place, digest, key))
+    leads = np.flatnonzero(np.r_[True, (key[by][1:] != key[by][:-1]) | (digest[by][1:] != digest[by][:-1])][: len(by)])
+    lead = np.zeros(len(by), np.int64)
+    lead[by] = np.repeat(by[leads], np.diff(np.r_[leads, len(by)]))
+    first = lead == np.arange(len(by))
+    copy = np.flatnonzero((place != place[lead]) | (start != start[lead]))
+
+    a, b = _joined(text[copy], start[copy], size[copy])
+    a, b = copy[a], copy[b]
+    spread = mixed(rows[text[a]].view(np.uint64) + start[a].astype(np.uint64)).view(np.int64)
+    none = np.zeros(len(a), np.int64)
+    found = (text, start, size, key, digest, periodic, ~first)
+    copies = (text[a], start[a], start[b] + size[b] - start[a], spread, none, none > 0, none == 0)
+    return tuple(np.r_[x[first], y] for x, y in zip(found, copies))
+
+
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``content`` (the text in UTF-8), ``spans`` removed (start, end in bytes) and ``kept`` bytes.
 
@@ -182,18 +223,18 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     Other columns are dropped.  An empty table gives an empty table.
     """
     kind = dict(docs.dtypes)["doc_id"]
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.column(0).to_numpy()
-            for at, data, borders in text_steps(batch.column(1)):
-                text, start, size, key, periodic = window_slices(data, borders)
+            for at, data, borders in text_steps(batch.column(2)):
+                ids, rows = (batch.column(i).slice(at, len(borders) - 1) for i in (1, 0))
+                text, start, size, *rest = placed_slices(data, borders, ids.to_pylist(), rows.to_numpy())
+                text = pa.array(text)
                 yield pa.record_batch(
-                    [pa.array(rows[at + text]), pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32)),
-                     pa.array(key), pa.array(periodic)],
-                    names=["row", "start", "size", "key", "periodic"],
+                    [rows.take(text), ids.take(text), pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32)),
+                     *map(pa.array, rest)],
+                    names=["row", "doc_id", "start", "size", "key", "digest", "periodic", "copy"],
                 )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,12 +242,19 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
             for i in range(batch.num_rows):
                 text = batch.column(2)[i].as_py().encode("utf-8")
                 found = batch.column(3)[i].values
-                start, size = found.field(0).to_numpy(), found.field(1).to_numpy()
-                n = len(found)
+                start, size, copy = (found.field(k).to_numpy(zero_copy_only=False) for k in ("start", "size", "copy"))
+                whole, sort = np.flatnonzero(copy), np.flatnonzero(~copy)
+                a, b = _joined(np.zeros(len(whole)), start[whole], size[whole])
+                a, b = whole[a], whole[b]
+                at = np.r_[a, sort]
+                ends = np.r_[start[b] + size[b], start[sort] + size[sort]] + WIDTH - 1
+                same = pa.array(np.full(len(at), i))
+                content = [None] * len(a) + [text[x:y] for x, y in zip(start[sort].tolist(), ends[len(a) :].tolist())]
                 yield pa.record_batch(
-                    [found.field(2), batch.column(1).take(pa.array([i] * n)), batch.column(0).take(pa.array([i] * n)), found.field(0), found.field(3),
-                     pa.array([text[a : a + s + WIDTH - 1] for a, s in zip(start.tolist(), size.tolist())], pa.binary())],
-                    names=["key", "doc_id", "row", "start", "periodic", "content"],
+                    [found.field("key").take(pa.array(at)), batch.column(1).take(same), batch.column(0).take(same),
+                     pa.array(start[at]), pa.array(ends.astype(np.int32)), found.field("periodic").take(pa.array(at)),
+                     pa.array(content, pa.binary())],
+                    names=["key", "doc_id", "row", "start", "end", "periodic", "content"],
                 )
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,6 +266,9 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
             return pa.record_batch([pa.array(x, t) for x, t in zip(zip(*found), (pa.int64(), pa.int32(), pa.int32()))], names=["row", "start", "end"])
 
         for batch in batches:
+            settled = batch.filter(batch.column("content").is_null())
+            yield settled.select(["row", "start", "end"])
+            batch = batch.filter(batch.column("content").is_valid()).drop_columns("end")
             for piece in zip(*(c.to_pylist() for c in batch.columns)):
                 if piece[0] != last and total > BYTES_PER_SORT:
                     yield out()
@@ -226,13 +277,24 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
                 last, total = piece[0], total + len(piece[-1])
         yield out()
 
-    slices = docs.select("row", "text").mapInArrow(find, "row long, start int, size int, key long, periodic boolean")
-    shared = slices.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1 OR periodic")
-    per_row = shared.groupBy("row").agg(F.collect_list(F.struct("start", "size", "key", "periodic")).alias("found"))
+    place = F.struct("doc_id", "row", "start")
+    slices = (
+        docs.select("row", "doc_id", "text")
+        .mapInArrow(find, f"row long, doc_id {kind}, start int, size int, key long, digest long, periodic boolean, copy boolean")
+        .repartition("key")
+        .withColumn("earliest", F.min(place).over(Window.partitionBy("key", "digest")))
+        .withColumn("copy", F.col("copy") | ~place.eqNullSafe(F.col("earliest")))
+        .withColumn("contents", F.sum((~F.col("copy")).cast("int")).over(Window.partitionBy("key")))
+        .where("copy OR periodic OR contents > 1")
+    )
+    # The hash of a copy has done its work; neighbouring copies become one span.
+    per_row = slices.groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("start", "size", F.when(~F.col("copy"), F.col("key")).alias("key"), "periodic", "copy"))).alias("found")
+    )
     spans = (
         docs.join(per_row, "row").select("row", "doc_id", "text", "found")
-        .mapInArrow(cut, f"key long, doc_id {kind}, row long, start int, periodic boolean, content binary")
-        .repartition(partitions, "key").sortWithinPartitions("key")
+        .mapInArrow(cut, f"key long, doc_id {kind}, row long, start int, end int, periodic boolean, content binary")
+        .repartition(F.coalesce("key", "row")).sortWithinPartitions("key")
         .mapInArrow(settle, "row long, start int, end int")
         .where("end > 0")
         .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))

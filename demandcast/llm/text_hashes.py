@@ -94,6 +94,12 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """Hash of the ``size`` bytes from each position on."""
+    starts = np.arange(len(data) - size + 1)
+    return stretch_hashes(data, starts, starts + size)
+
+
+def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of each stretch."""
     up, down = _Powers.of(len(data))
     sums = np.r_[np.uint64(0), np.cumsum((data + np.uint64(1)) * up)]
-    return mixed((sums[size:] - sums[:-size]) * down[: len(data) - size + 1])
+    return mixed((sums[ends] - sums[starts]) * down[starts])
