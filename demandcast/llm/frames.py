@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 # ASCII white space, as trimmed and split on by every operator on words.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WHITE_SPACE_RUN = r"[\x20\x09-\x0D]+"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,11 +30,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to shared storage and read back.
 
     Cuts the lineage: later stages read files that outlive any executor, and
-    work with random or costly steps behind it is done once.
+    work with random or costly steps behind it is done once.  Shuffle files behind
+    the table go as soon as it is written, not when the driver next collects garbage.
     """
     spark = df.sparkSession
     folder = shared_folder(spark, name)
-    df.write.parquet(folder)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     table = spark.read.schema(df.schema).parquet(folder)
     table.work_folder = folder
     for tables in _collecting:
