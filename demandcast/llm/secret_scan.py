@@ -42,7 +42,20 @@ CONTEXT_HINTS = ("pass", "pwd", "login", "credential", "secret", "token", "api",
 MIN_GUESS_BITS = 27.0
 COMMON_PASSWORDS = ["password", "qwerty", "letmein", "welcome", "admin", "dragon", "monkey", "iloveyou"]
 KEY_ROWS = ["1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm"]
-DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?")
+SHIFTED_DIGITS = str.maketrans("!@#$%^&*()", "1234567890")
+YEAR, MONTH, DAY = r"(?:19|20)\d\d", r"(?:0?[1-9]|1[0-2])", r"(?:0?[1-9]|[12]\d|3[01])"
+# With a mark between the parts, which is the same twice, or with two digits for day and month.
+DATES = [
+    re.compile(f"(?=({order}))")
+    for order in (
+        YEAR, rf"{YEAR}([-/._]){MONTH}(?:\2{DAY}(?!\d))?", rf"{DAY}([-/._]){MONTH}\2{YEAR}", rf"{MONTH}([-/._]){DAY}\2{YEAR}",
+        rf"{YEAR}(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|3[01])", rf"(?:0[1-9]|[12]\d|3[01])(?:0[1-9]|1[0-2]){YEAR}",
+        rf"(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|3[01]){YEAR}",
+    )
+]
+DATE_BITS = math.log2(366 * 130)
+YEAR_BITS = math.log2(130)
+LONGEST_BLOCK = 16
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 LONGEST_WORD = 20
 SEGMENT_BITS = 1.0
@@ -50,6 +63,11 @@ SEGMENT_BITS = 1.0
 SPAN = "array<struct<kind:string,start:int,end:int,guess_bits:double>>"
 
 
+KEY_PLACES = {c: (row, i) for row, keys in enumerate(KEY_ROWS) for i, c in enumerate(keys)}
+# To the same key, its neighbours in the row, and those above and below it.
+KEY_STEPS = {(0, 0), (0, 1), (0, -1), (1, 0), (1, -1), (-1, 0), (-1, 1)}
+
+
 class GuessCost:
     """Least number of guesses for a value, in bits, given words in order of frequency."""
 
@@ -61,31 +79,46 @@ class GuessCost:
         return math.log2(10 if c.isdigit() else 26 if c.isascii() and c.isalpha() else 33)
 
     def _runs(self, value: str) -> list[tuple[int, int, float]]:
-        """(start, end, bits) of dates, and of every stretch of repeats and keyboard walks."""
-        found = [(m.start(), m.end(), math.log2(366 * 130)) for m in DATE.finditer(value)]
-        lower, at = value.lower(), 0
-        place = {c: (row, i) for row, keys in enumerate(KEY_ROWS) for i, c in enumerate(keys)}
-
-        def step(i: int) -> int | None:
-            if lower[i] == lower[i - 1]:
-                return 0
-            (r, a), (s, b) = place.get(lower[i - 1], (-1, 0)), place.get(lower[i], (-2, 0))
-            return b - a if r == s and abs(b - a) == 1 else None
-
+        """(start, end, bits) of dates and keyboard walks."""
+        found = {
+            (m.start(1), m.end(1), DATE_BITS if len(m[1]) > 4 else YEAR_BITS)
+            for date in DATES for m in date.finditer(value)
+        }
+        keys = [KEY_PLACES.get(c) for c in value.lower().translate(SHIFTED_DIGITS)]
+        at = 0
         while at < len(value) - 2:
-            end, way = at + 2, step(at + 1)
-            while way is not None and end < len(value) and step(end) == way:
-                end += 1
-            if way is not None and end - at >= 3:
-                found.append((at, end, self._random_bits(value[at]) + 1 + math.log2(end - at)))
-                at = end - 1
-            else:
-                at += 1
+            end, turns, way = at + 1, 0, None
+            while end < len(value) and keys[end - 1] and keys[end]:
+                (r, a), (s, b) = keys[end - 1], keys[end]
+                step = (s - r, b - a)
+                if step not in KEY_STEPS:
+                    break
+                turns += step != way
+                way, end = step, end + 1
+            if end - at >= 3:
+                # A first key, a length, and a direction at each turn; shifted keys are typed as such.
+                shifted = sum(c in "!@#$%^&*()" or c.isupper() for c in value[at:end])
+                bits = math.log2(len(KEY_PLACES)) + math.log2(end - at) + turns * math.log2(len(KEY_STEPS))
+                found.add((at, end, bits + min(shifted, end - at - shifted)))
+            at = max(at + 1, end - 1)
+        return sorted(found)
+
+    @staticmethod
+    def _repeats(value: str) -> dict[int, list[tuple[int, int]]]:
+        """By its end, (first end, times) of each block of characters that follows itself once or more."""
+        found: dict[int, list[tuple[int, int]]] = {}
+        for size in range(1, min(LONGEST_BLOCK, len(value) // 2) + 1):
+            same = 0  # characters up to here that equal the one a block before
+            for end in range(size, len(value)):
+                same = same + 1 if value[end] == value[end - size] else 0
+                if same and same % size == 0:
+                    found.setdefault(end + 1, []).append((end + 1 - same, same // size + 1))
         return found
 
     def bits(self, value: str) -> float:
         plain = value.lower()
         swapped = plain.translate(LOOKALIKES)
+        repeats = self._repeats(plain)
         runs: dict[int, list[tuple[int, float]]] = {}
         for start, end, bits in self._runs(value):
             runs.setdefault(end, []).append((start, bits))
@@ -94,6 +127,9 @@ class GuessCost:
             cost = best[end - 1] + self._random_bits(value[end - 1])
             for start, bits in runs.get(end, ()):
                 cost = min(cost, best[start] + bits + SEGMENT_BITS)
+            for first_end, times in repeats.get(end, ()):
+                # The first block is paid for; the others only say how often it comes.
+                cost = min(cost, best[first_end] + math.log2(times) + SEGMENT_BITS)
             for start in range(max(0, end - LONGEST_WORD), end - 2):
                 rank = self.rank.get(plain[start:end]) or 2 * self.rank.get(swapped[start:end], 0)
                 if rank:
@@ -123,12 +159,16 @@ def spans_of(text: str, cost: GuessCost) -> list[tuple[str, int, int, float | No
         found += [("access", *m.span(), None) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span(), None) for m in HEX.finditer(text)]
     if any(w in lower for w in CONTEXT_HINTS):
+        known, at, covered = sorted(x[1:3] for x in found), 0, 0
         for m in CONTEXT.finditer(text):
             start, end = m.start(1), m.start(1) + len(m[1].rstrip(".,;:)!?|"))
-            if not any(s <= start and end <= e for _, s, e, _ in found):
+            while at < len(known) and known[at][0] <= start:
+                covered, at = max(covered, known[at][1]), at + 1
+            if end > covered:
                 bits = cost.bits(text[start:end])
                 if bits >= MIN_GUESS_BITS:
                     found.append(("guess", start, end, bits))
+                    covered = end
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
