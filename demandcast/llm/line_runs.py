@@ -17,10 +17,10 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandcast.llm.frames import discard, read_documents, words_of, written
+from demandcast.llm.frames import discard, let, read_documents, words_of, written
 
 MIN_WORDS = 50
 
@@ -118,11 +118,15 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     place = F.struct("doc_id", "row", "first")
     interval = ["size", "head", "tail"]
     earliest = passages.groupBy(*interval).agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("times"))
+    # Passages of a document overlap: each adds only the lines after those before it.
+    before = Window.partitionBy("row").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
     copies = (
         passages.join(earliest.where("times > 1"), interval)
         .where(~place.eqNullSafe(F.col("earliest")))
-        .select("row", F.explode(F.sequence("first", F.col("first") + F.col("size") - 1)).alias("pos"))
-        .distinct()
+        .select("row", "first", (F.col("first") + F.col("size") - 1).alias("last"))
+        .withColumn("first", F.greatest("first", F.max("last").over(before) + 1))
+        .where("first <= last")
+        .select("row", F.explode(F.sequence("first", "last")).alias("pos"))
     )
     removed = copies.join(lines.select("row", "pos", "line").distinct(), ["row", "pos"]).groupBy("row").agg(
         F.collect_set("line").alias("lines")
@@ -141,9 +145,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     An empty table gives an empty table.
     """
     copies = later_copies(docs, min_words).select(F.col("row").alias("__row"), F.col("lines").alias("__lines"))
-    kept = F.array_join(
-        F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("__lines", i)), "\n"
-    )
+    kept = let(F.split("text", "\n"), lambda found: F.array_join(
+        F.transform(F.array_except(F.sequence(F.lit(0), F.size(found) - 1), "__lines"), lambda i: found[i]), "\n"
+    ))
     return (
         docs.drop("removed_lines").withColumn("__key", _row_key())
         .join(copies, F.col("__key") == F.col("__row"), "left")
