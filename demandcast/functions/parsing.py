@@ -22,8 +22,16 @@ def valid_time_of_day(time_text: Column) -> Column:
 
 
 def _time_parts(time_text: Column) -> tuple[Column, Column, Column]:
-    parts = F.split(F.trim(time_text), ":")
-    return tuple(parts.getItem(i).cast("int") for i in range(3))
+    """Hour, minute and second of a valid time; other text gives any number or NULL."""
+    padded = F.lpad(F.trim(time_text), 8, "0")
+    return tuple(F.substring(padded, at, 2).try_cast("int") for at in (1, 4, 7))
+
+
+def valid_sale_times(date_col: Column, time_text: Column) -> tuple[Column, Column]:
+    """Moment and start of the hour of lines known to have a date and a valid time."""
+    h, m, s = _time_parts(time_text)
+    midnight = date_col.cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", h * 3600 + m * 60 + s, midnight), F.timestamp_add("HOUR", h, midnight)
 
 
 def sale_timestamp(date_col: Column, time_text: Column) -> Column:
@@ -32,22 +40,14 @@ def sale_timestamp(date_col: Column, time_text: Column) -> Column:
     NULL unless the date is present and the time passes ``valid_time_of_day``.
     Built as midnight plus whole seconds, integer arithmetic without zones.
     """
-    h, m, s = _time_parts(time_text)
-    midnight = date_col.cast("timestamp_ntz")
-    return F.when(
-        date_col.isNotNull() & valid_time_of_day(time_text),
-        F.timestamp_add("SECOND", h * 3600 + m * 60 + s, midnight),
-    )
+    moment, _ = valid_sale_times(date_col, time_text)
+    return F.when(date_col.isNotNull() & valid_time_of_day(time_text), moment)
 
 
 def sale_hour(date_col: Column, time_text: Column) -> Column:
     """Start of the sale's hour, the same as flooring ``sale_timestamp``."""
-    h, _, _ = _time_parts(time_text)
-    midnight = date_col.cast("timestamp_ntz")
-    return F.when(
-        date_col.isNotNull() & valid_time_of_day(time_text),
-        F.timestamp_add("HOUR", h, midnight),
-    )
+    _, hour = valid_sale_times(date_col, time_text)
+    return F.when(date_col.isNotNull() & valid_time_of_day(time_text), hour)
 
 
 def weather_hour(time_text: Column) -> Column:

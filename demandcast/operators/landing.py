@@ -16,8 +16,7 @@ from demandcast.columns import (
 )
 from demandcast.functions.numbers import locale_double, nan_to_null, text_number_is_valid
 from demandcast.functions.parsing import (
-    sale_hour,
-    sale_timestamp,
+    valid_sale_times,
     valid_time_of_day,
     weather_hour,
 )
@@ -43,10 +42,8 @@ def land_sales(sales: DataFrame) -> Landed:
     the hour).  Repeated lines stay repeated; no text is folded.
     """
     ok = sales_line_is_valid(sales)
-    date, time = F.col("transaction_date"), F.col("transaction_time")
-    valid = sales.filter(ok).withColumns(
-        {"sold_at": sale_timestamp(date, time), "hour_ts": sale_hour(date, time)}
-    )
+    sold_at, hour = valid_sale_times(F.col("transaction_date"), F.col("transaction_time"))
+    valid = sales.filter(ok).withColumns({"sold_at": sold_at, "hour_ts": hour})
     quarantine = sales.filter(~ok).select(*SALES_COLUMNS)
     return Landed(valid, quarantine)
 

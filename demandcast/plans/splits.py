@@ -57,13 +57,13 @@ def variety_split_location(spark: SparkSession, data_dir: str) -> str:
 def build_transaction_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the current enriched rows anew and save both parts as one version."""
     split = split_transactions(enriched_sales(spark, data_dir))
-    return publish_table(spark, split, demand_split_location(spark, data_dir), ["split"])
+    return publish_table(spark, split, demand_split_location(spark, data_dir), ["split"], few_values=True)
 
 
 def build_variety_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the hours of the current variety table anew and save both parts as one version."""
     split = split_hours(written_variety_table(spark, data_dir))
-    return publish_table(spark, split, variety_split_location(spark, data_dir), ["split"])
+    return publish_table(spark, split, variety_split_location(spark, data_dir), ["split"], few_values=True)
 
 
 def saved_transaction_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,27 +5,50 @@ from __future__ import annotations
 import os
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+# Partition values for which a task keeps a file open when it writes its rows as they come.
+OPEN_FILES = 64
+_WRITERS_CONF = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@contextmanager
+def rows_written_as_they_come(spark: SparkSession) -> Iterator[None]:
+    """Partitioned writes inside keep several files open instead of sorting each task's rows.
+
+    For tasks that hold few partition values each.  Past ``OPEN_FILES`` values Spark
+    sorts the rest of a task's rows.
+    """
+    before = spark.conf.get(_WRITERS_CONF)
+    spark.conf.set(_WRITERS_CONF, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(_WRITERS_CONF, before)
+
+
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), few_values: bool = False) -> None:
     """Overwrite a Parquet table; a rerun replaces the earlier output.
 
     A partitioned table is first rebalanced on its partition columns: AQE
     splits hot values and merges small ones to the advisory partition size,
     so each value lands in a few well-sized files instead of one small file
-    from every task.
+    from every task.  With ``few_values``, such as the two parts of a split, the
+    files of each task are large anyway, and rows are written where they are.
     """
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if not partition_by:
+        df.write.mode("overwrite").parquet(path)
+    elif few_values:
+        with rows_written_as_they_come(df.sparkSession):
+            df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def write_and_read(
@@ -43,7 +66,7 @@ def write_and_read(
 
 
 def publish_table(
-    spark: SparkSession, df: DataFrame, location: str, partition_by: Sequence[str] = ()
+    spark: SparkSession, df: DataFrame, location: str, partition_by: Sequence[str] = (), few_values: bool = False
 ) -> DataFrame:
     """Write ``df`` as the new version of the table at ``location`` and return it.
 
@@ -52,7 +75,7 @@ def publish_table(
     version whole until then and the new one from then on.
     """
     folder = f"{location}/version-{uuid.uuid4().hex}"
-    write_table(df, folder, partition_by)
+    write_table(df, folder, partition_by, few_values)
     table = spark.read.parquet(folder).select(*df.columns)
     pointer = spark.createDataFrame([(time.time_ns(), folder, table.count())], VERSION)
     pointer.coalesce(1).write.mode("append").parquet(f"{location}/versions")
