@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.sources.sinks import path_exists, table_is_complete
+from demandcast.sources.sinks import path_exists, rows_written_as_they_come, table_is_complete
 
 ARRIVAL_ROW = "_arrival_row"
 
@@ -86,14 +86,16 @@ def merge_batch(
         else:
             old = batch.limit(0)
         merged = combine(old.select(*batch.columns), batch)
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        with rows_written_as_they_come(spark):
+            merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     staged = spark.read.parquet(staging)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(table)
-    )
+    with rows_written_as_they_come(spark):
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(table)
+        )
 
 
 def replace_by_key(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:

@@ -18,6 +18,7 @@ from demandcast.columns import (
     WEATHER_EXPORT_SCHEMA,
 )
 from demandcast.operators.enrich import join_weather
+from demandcast.operators.copies import one_row_per_id
 from demandcast.operators.landing import land_sales, parsed_weather_columns, weather_row_is_valid
 from demandcast.operators.merge import (
     ARRIVAL_ROW,
@@ -49,7 +50,7 @@ def merge_sales_batch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = source.select(*SALES_COLUMNS)
         landed = land_sales(rows)
         _write_quarantine(landed.quarantine, f"{base}/quarantine", b)
-        updates = landed.valid.dropDuplicates(["transaction_id"]).withColumn(
+        updates = one_row_per_id(landed.valid, f"{base}/repeated_ids").withColumn(
             "id_bucket", F.pmod(F.xxhash64("transaction_id"), F.lit(ID_BUCKETS)).cast("int")
         )
         merge_batch(spark, table, f"{base}/staging/batch={b}", updates, "id_bucket",

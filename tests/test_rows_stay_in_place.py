@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcast.columns import SALES_SCHEMA, WEATHER_EXPORT_SCHEMA
-from demandcast.plans import splits
-from demandcast.session import OUTPUT_DIR_CONF
+from demandcast.plans import incremental, splits
+from demandcast.session import OUTPUT_DIR_CONF, output_path
 
 FILES, ROWS = 4, 500
 
@@ -40,3 +40,10 @@ def test_split_parts_are_written_where_the_rows_are(spark, tables):
     assert split.where("split = 'test'").count() == 401
     # A file may hold one line from the file before.
     assert max(_sources_per_file(spark, split)) <= 2
+
+
+def test_merged_batch_is_staged_where_the_rows_are(spark, tables):
+    merged = incremental.merge_sales_batch_upsert(spark, tables)
+    assert sorted(r[0] for r in merged.select("transaction_id").collect()) == list(range(FILES * ROWS))
+    staged = spark.read.parquet(output_path(spark, tables, "deliveries/sales_upsert/staging/batch=0"))
+    assert set(_sources_per_file(spark, staged)) == {1}
