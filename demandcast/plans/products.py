@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.operators.copies import one_row_per_id
 from demandcast.operators.landing import land_sales
 from demandcast.operators.products import ProductNames, product_names, weather_effects, with_product_names
 from demandcast.plans.preparation import landed_sales, landed_weather
@@ -21,7 +22,7 @@ def repair_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landed = land_sales(read_sales(spark, data_dir))
     write_table(landed.quarantine, output_path(spark, data_dir, "quarantine/sales_lines"))
-    lines = landed.valid.dropDuplicates(["transaction_id"])
+    lines = one_row_per_id(landed.valid, output_path(spark, data_dir, "repaired/repeated_ids"))
     found = product_names(lines)
     # As files, both tables have a known size, by which Spark chooses how to join them.
     names = ProductNames(

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcast.columns import SALES_SCHEMA, WEATHER_EXPORT_SCHEMA
-from demandcast.plans import incremental, splits
+from demandcast.plans import incremental, products, splits
 from demandcast.session import OUTPUT_DIR_CONF, output_path
 
 FILES, ROWS = 4, 500
@@ -42,6 +42,13 @@ def test_split_parts_are_written_where_the_rows_are(spark, tables):
     assert max(_sources_per_file(spark, split)) <= 2
 
 
+@pytest.mark.parametrize("job", [products.repair_sales_lines])
+def test_only_repeated_lines_are_gathered(spark, tables, job):
+    table = job(spark, tables)
+    assert sorted(r[0] for r in table.select("transaction_id").collect()) == list(range(FILES * ROWS))
+    assert set(_sources_per_file(spark, table)) == {1}
+
+
 def test_merged_batch_is_staged_where_the_rows_are(spark, tables):
     merged = incremental.merge_sales_batch_upsert(spark, tables)
     assert sorted(r[0] for r in merged.select("transaction_id").collect()) == list(range(FILES * ROWS))
