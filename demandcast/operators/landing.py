@@ -14,6 +14,7 @@ from demandcast.columns import (
     WEATHER_RENAMES,
     WEATHER_TEXT_NUMBERS,
 )
+from demandcast.operators.copies import one_row_per_id
 from demandcast.functions.numbers import locale_double, nan_to_null, text_number_is_valid
 from demandcast.functions.parsing import (
     valid_sale_times,
@@ -85,11 +86,10 @@ def land_weather(export: DataFrame) -> Landed:
     return Landed(valid, quarantine)
 
 
-def dedupe_sales(sales: DataFrame) -> DataFrame:
+def dedupe_sales(sales: DataFrame, work_path: str) -> DataFrame:
     """One row per distinct raw line, all eleven columns compared byte for byte.
 
-    Lines sharing a transaction_id are identical, so the shuffle key is the id
-    alone: a ``dropDuplicates`` on the full row would hash long text columns
-    for nothing.  One copy of every id survives, whatever the partitioning.
+    Lines sharing a transaction_id are identical, so ids alone are compared.
+    One copy of every id survives, whatever the partitioning.
     """
-    return sales.dropDuplicates(["transaction_id"]).select(*SALES_COLUMNS)
+    return one_row_per_id(sales, work_path).select(*SALES_COLUMNS)

@@ -90,5 +90,5 @@ def hourly_orders_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return one copy of every repeated till line."""
-    deduped = dedupe_sales(read_sales(spark, data_dir))
+    deduped = dedupe_sales(read_sales(spark, data_dir), output_path(spark, data_dir, "landed/repeated_ids"))
     return write_and_read(spark, deduped, output_path(spark, data_dir, "landed/sales_deduped"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcast.columns import SALES_SCHEMA, WEATHER_EXPORT_SCHEMA
-from demandcast.plans import incremental, products, splits
+from demandcast.plans import incremental, preparation, products, splits
 from demandcast.session import OUTPUT_DIR_CONF, output_path
 
 FILES, ROWS = 4, 500
@@ -42,7 +42,7 @@ def test_split_parts_are_written_where_the_rows_are(spark, tables):
     assert max(_sources_per_file(spark, split)) <= 2
 
 
-@pytest.mark.parametrize("job", [products.repair_sales_lines])
+@pytest.mark.parametrize("job", [preparation.dedupe_sales_lines, products.repair_sales_lines])
 def test_only_repeated_lines_are_gathered(spark, tables, job):
     table = job(spark, tables)
     assert sorted(r[0] for r in table.select("transaction_id").collect()) == list(range(FILES * ROWS))
@@ -54,3 +54,12 @@ def test_merged_batch_is_staged_where_the_rows_are(spark, tables):
     assert sorted(r[0] for r in merged.select("transaction_id").collect()) == list(range(FILES * ROWS))
     staged = spark.read.parquet(output_path(spark, tables, "deliveries/sales_upsert/staging/batch=0"))
     assert set(_sources_per_file(spark, staged)) == {1}
+
+
+def test_many_repeated_ids_give_the_same_rows(spark, tables, monkeypatch):
+    from demandcast.operators import copies
+
+    few = preparation.dedupe_sales_lines(spark, tables)
+    monkeypatch.setattr(copies, "MOST_SENT", 0)
+    many = preparation.dedupe_sales_lines(spark, tables)
+    assert few.exceptAll(many).isEmpty() and many.count() == FILES * ROWS
