@@ -1,6 +1,7 @@
 """Jobs on all sales lines leave rows in the files' order, and gather only those that must meet."""
 
 import datetime
+import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from demandcast.columns import SALES_SCHEMA, WEATHER_EXPORT_SCHEMA
 from demandcast.plans import incremental, preparation, products, splits
 from demandcast.session import OUTPUT_DIR_CONF, output_path
+from demandcast.sources import sinks
 
 FILES, ROWS = 4, 500
 
@@ -63,3 +65,10 @@ def test_many_repeated_ids_give_the_same_rows(spark, tables, monkeypatch):
     monkeypatch.setattr(copies, "MOST_SENT", 0)
     many = preparation.dedupe_sales_lines(spark, tables)
     assert few.exceptAll(many).isEmpty() and many.count() == FILES * ROWS
+
+
+def test_csv_files_are_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 10)
+    sinks.write_csv_table(spark.range(95).coalesce(1), str(tmp_path / "csv"))
+    assert len(glob.glob(f"{tmp_path}/csv/*.csv")) == 10
+    assert sinks.read_csv_table(spark, str(tmp_path / "csv"), "id long").count() == 95
