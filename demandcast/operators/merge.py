@@ -17,6 +17,7 @@ untouched), so a batch is applied exactly once whatever the stops.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,12 +74,15 @@ def merge_batch(
     batch: DataFrame,
     partition_col: str,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
+    few_values: bool = False,
 ) -> None:
     """Apply one batch to ``table`` through ``staging`` (see module notes).
 
     ``batch`` must carry ``partition_col``; ``combine(old_rows, batch)``
-    returns the new content of the touched partitions.
+    returns the new content of the touched partitions.  With ``few_values`` of
+    ``partition_col`` rows are written as they come, else tasks sort them first.
     """
+    writing = rows_written_as_they_come if few_values else nullcontext
     if not table_is_complete(spark, staging):
         touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
         if path_exists(spark, table):
@@ -86,10 +90,10 @@ def merge_batch(
         else:
             old = batch.limit(0)
         merged = combine(old.select(*batch.columns), batch)
-        with rows_written_as_they_come(spark):
+        with writing(spark):
             merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     staged = spark.read.parquet(staging)
-    with rows_written_as_they_come(spark):
+    with writing(spark):
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -54,7 +54,7 @@ def merge_sales_batch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
             "id_bucket", F.pmod(F.xxhash64("transaction_id"), F.lit(ID_BUCKETS)).cast("int")
         )
         merge_batch(spark, table, f"{base}/staging/batch={b}", updates, "id_bucket",
-                    replace_by_key(["transaction_id"]))
+                    replace_by_key(["transaction_id"]), few_values=True)
         commit_batch(spark, log, b)
     return spark.read.parquet(table).select(*LANDED_SALES_COLUMNS)
 

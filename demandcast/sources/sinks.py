@@ -22,8 +22,7 @@ _WRITERS_CONF = "spark.sql.maxConcurrentOutputFileWriters"
 def rows_written_as_they_come(spark: SparkSession) -> Iterator[None]:
     """Partitioned writes inside keep several files open instead of sorting each task's rows.
 
-    For tasks that hold few partition values each.  Past ``OPEN_FILES`` values Spark
-    sorts the rest of a task's rows.
+    Only for tables with at most ``OPEN_FILES`` partition values.
     """
     before = spark.conf.get(_WRITERS_CONF)
     spark.conf.set(_WRITERS_CONF, str(OPEN_FILES))
