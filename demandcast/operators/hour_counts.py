@@ -59,6 +59,26 @@ def demand_per_category(counts: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
+def approx_variety_per_category(lines: DataFrame, weather: DataFrame, rsd: float = 0.05) -> DataFrame:
+    """As :func:`variety_per_category`, from lines, with sketches in place of sets of names.
+
+    No estimate exceeds the group's number of names.
+    """
+    estimate = F.least(F.approx_count_distinct("product_detail", rsd), F.count("product_detail"))
+    groups = (
+        lines.where(F.col("hour_ts").isNotNull() & F.col("product_category").isNotNull())
+        .groupBy(*CATEGORY)
+        .agg(estimate.cast("bigint").alias("approx_variety"))
+    )
+    return _with_weather(groups, weather).select(
+        F.to_date("hour_ts").alias("sale_date"),
+        F.hour("hour_ts").alias("hour_of_day"),
+        "product_category",
+        "approx_variety",
+        *WEATHER,
+    )
+
+
 def variety_per_category(counts: DataFrame, weather: DataFrame) -> DataFrame:
     """Distinct product names per date, hour of day and category, with mean weather."""
     groups = (

@@ -83,7 +83,7 @@ def hourly_orders_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hourly_variety(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-estimated distinct products per date, hour of day and category."""
-    return H.approx_hourly_variety(enriched_sales(spark, data_dir))
+    return C.approx_variety_per_category(landed_sales(spark, data_dir), landed_weather(spark, data_dir))
 
 
 def revenue_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
