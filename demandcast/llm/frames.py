@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # ASCII white space, as trimmed and split on by every operator on words.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WHITE_SPACE_RUN = r"[\x20\x09-\x0D]+"
+# Keys of 8 bytes that every executor can hold.
+MOST_SENT = 6_000_000
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandcast.llm.frames import discard, let, read_documents, words_of, written
+from demandcast.llm.frames import MOST_SENT, discard, let, read_documents, words_of, written
 
 MIN_WORDS = 50
 
@@ -144,17 +144,22 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     and lose the same lines.  NULL texts stay NULL and lines without words stay.
     An empty table gives an empty table.
     """
-    copies = later_copies(docs, min_words).select(F.col("row").alias("__row"), F.col("lines").alias("__lines"))
+    copies = later_copies(docs, min_words).select(F.col("row").alias("__key"), F.col("lines").alias("__lines"))
+    keyed = docs.drop("removed_lines").withColumn("__key", _row_key())
+    if copies.count() <= MOST_SENT:  # only documents that lose lines move to where those are listed
+        changed = F.broadcast(copies.select("__key"))
+        whole = keyed.join(changed, "__key", "left_anti").withColumn("removed_lines", F.lit(0).cast("long"))
+        found = keyed.join(changed, "__key", "left_semi").join(copies, "__key")
+    else:
+        whole, found = None, keyed.join(copies, "__key", "left")
     kept = let(F.split("text", "\n"), lambda found: F.array_join(
         F.transform(F.array_except(F.sequence(F.lit(0), F.size(found) - 1), "__lines"), lambda i: found[i]), "\n"
     ))
-    return (
-        docs.drop("removed_lines").withColumn("__key", _row_key())
-        .join(copies, F.col("__key") == F.col("__row"), "left")
-        .withColumn("text", F.when(F.col("__lines").isNull(), F.col("text")).otherwise(kept))
-        .withColumn("removed_lines", F.coalesce(F.size("__lines"), F.lit(0)).cast("long"))
-        .drop("__key", "__row", "__lines")
+    shortened = found.withColumn("text", F.when(F.col("__lines").isNull(), F.col("text")).otherwise(kept)).withColumn(
+        "removed_lines", F.coalesce(F.size("__lines"), F.lit(0)).cast("long")
     )
+    columns = [*docs.drop("removed_lines").columns, "removed_lines"]
+    return shortened.select(columns) if whole is None else whole.select(columns).unionByName(shortened.select(columns))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
