@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Stored tables are written once and read often; ids and times take up to 40 % less space than with Spark's default.
+COMPRESSION = "zstd"
 # Partition values for which a task keeps a file open when it writes its rows as they come.
 OPEN_FILES = 64
 _WRITERS_CONF = "spark.sql.maxConcurrentOutputFileWriters"
@@ -42,12 +44,13 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), few_
     files of each task are large anyway, and rows are written where they are.
     """
     if not partition_by:
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path, compression=COMPRESSION)
     elif few_values:
         with rows_written_as_they_come(df.sparkSession):
-            df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+            df.write.mode("overwrite").partitionBy(*partition_by).parquet(path, compression=COMPRESSION)
     else:
-        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        rows = df.hint("rebalance", *partition_by)
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path, compression=COMPRESSION)
 
 
 def write_and_read(

@@ -3,6 +3,7 @@
 import datetime
 import glob
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +45,12 @@ def test_split_parts_are_written_where_the_rows_are(spark, tables):
     assert max(_sources_per_file(spark, split)) <= 2
 
 
+def test_saved_split_is_compressed_well(spark, tables):
+    folder = splits.build_transaction_split(spark, tables).inputFiles()[0].removeprefix("file://")
+    columns = pq.ParquetFile(folder).metadata.row_group(0)
+    assert {columns.column(i).compression for i in range(columns.num_columns)} == {"ZSTD"}
+
+
 @pytest.mark.parametrize("job", [preparation.dedupe_sales_lines, products.repair_sales_lines])
 def test_only_repeated_lines_are_gathered(spark, tables, job):
     table = job(spark, tables)
