@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from demandcast.columns import ENRICHED_COLUMNS, WEATHER
 from demandcast.plans import deliveries, hourly, model_updates, preparation
 from demandcast.session import OUTPUT_DIR_CONF
+from demandcast.sources import sinks
 from tests.helpers import assert_same_rows
 
 TABLES = ("shop_sales", "weather_hourly")
@@ -63,6 +64,38 @@ def test_late_weather_and_late_sales(spark, inbox):
     assert deliveries.last_run(spark, deliveries.DeliveredTables(spark, data_dir).log) == runs == 3
 
 
+def test_delivered_lines_move_once(spark, inbox, monkeypatch):
+    data_dir, deliver = inbox
+    deliver("shop_sales", [0, 1], "a.parquet")
+    deliver("weather_hourly", [0, 1, 2, 3, 4], "a.parquet")
+    plans, replace = {}, deliveries.DeliveredTables._replace
+
+    def noted(self, name, rows, *others, **options):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        replace(self, name, rows, *others, **options)
+
+    monkeypatch.setattr(deliveries.DeliveredTables, "_replace", noted)
+    deliveries.process_new_deliveries(spark, data_dir)
+    # Landing gathers the lines by day; later joins leave them where they are.
+    assert "SortMergeJoin" not in plans["enriched"] + plans["line_counts"]
+    check_tables(spark, data_dir)
+
+
+def test_parts_of_many_days_in_one_task(spark, inbox, monkeypatch):
+    data_dir, deliver = inbox
+    deliver("shop_sales", [0, 1, 2], "a.parquet")
+    deliver("weather_hourly", [0, 1, 2, 3, 4], "a.parquet")
+    monkeypatch.setattr(sinks, "OPEN_FILES", 2)
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        deliveries.process_new_deliveries(spark, data_dir)
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    check_tables(spark, data_dir)
+
+
 def test_replaced_and_withdrawn_files(spark, inbox):
     data_dir, deliver = inbox
     for table in TABLES:
