@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcast.columns import SALES_SCHEMA, WEATHER_EXPORT_SCHEMA
-from demandcast.plans import incremental, preparation, products, splits
+from demandcast.plans import deliveries, incremental, preparation, products, splits
 from demandcast.session import OUTPUT_DIR_CONF, output_path
 from demandcast.sources import sinks
 
@@ -65,6 +65,17 @@ def test_merged_batch_is_staged_where_the_rows_are(spark, tables):
     assert set(_sources_per_file(spark, staged)) == {1}
 
 
+@pytest.mark.parametrize("open_files", [0, 400])
+def test_full_days_are_written_where_the_rows_are(spark, tables, monkeypatch, open_files):
+    monkeypatch.setattr(sinks, "ROWS_IN_PLACE", ROWS)
+    monkeypatch.setattr(sinks, "OPEN_FILES", open_files)
+    delivered = deliveries.DeliveredTables(spark, tables)
+    delivered.take_in()
+    for table in (delivered.read("landed/shop_sales"), preparation.land_sales_lines(spark, tables)):
+        assert table.count() == FILES * (ROWS + 1)
+        assert (max(_sources_per_file(spark, table)) <= 2) == bool(open_files)
+
+
 def test_many_repeated_ids_give_the_same_rows(spark, tables, monkeypatch):
     from demandcast.operators import copies
 
