@@ -14,23 +14,33 @@ from demandcast.sources.sinks import publish_table, write_and_read
 from demandcast.sources.tables import read_receipt_lines, read_sales, read_weather_readings
 
 
+# Lines that one task brings together with their receipts; more lines make more tasks, not larger ones.
+LINES_PER_TASK = 1_000_000
+
+
 def receipts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct receipts per hour with the hour's newest weather reading.
 
     Each line counts once however often it was delivered.  A receipt with lines
     in two hours counts in both.
     """
-    once = lambda df: df.dropDuplicates(["transaction_id"])
-    lines = once(landed_sales(spark, data_dir).select("transaction_id", "hour_ts"))
-    receipts = once(read_receipt_lines(spark, data_dir))
-    hours = (
-        lines.join(receipts, "transaction_id", "left")
-        .groupBy("hour_ts")
-        .agg(
-            F.count_distinct("receipt_id").alias("receipts"),
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(F.col("receipt_id").isNull()).alias("lines_without_receipt"),
-        )
+    receipts = read_receipt_lines(spark, data_dir).where(F.col("transaction_id").isNotNull())
+    tasks = 1 + (read_sales(spark, data_dir).count() + receipts.count()) // LINES_PER_TASK
+    # All rows of a line, sold or paid, meet once; Spark keeps a number of tasks that is given.
+    lines = (
+        landed_sales(spark, data_dir)
+        .select("transaction_id", "hour_ts")
+        .unionByName(receipts, allowMissingColumns=True)
+        .repartition(tasks, "transaction_id")
+        .groupBy("transaction_id")
+        .agg(F.max("hour_ts").alias("hour_ts"), F.max("receipt_id").alias("receipt_id"))
+        .where(F.col("hour_ts").isNotNull())
+    )
+    paid = lines.repartition(tasks, "hour_ts", "receipt_id").groupBy("hour_ts", "receipt_id").agg(F.count(F.lit(1)).alias("n"))
+    hours = paid.groupBy("hour_ts").agg(
+        F.count("receipt_id").alias("receipts"),
+        F.sum("n").alias("lines"),
+        F.sum(F.when(F.col("receipt_id").isNull(), F.col("n")).otherwise(0)).alias("lines_without_receipt"),
     )
     weather = newest_readings(read_weather_readings(spark, data_dir))
     return hours.join(weather, "hour_ts", "left").select(

@@ -1,6 +1,7 @@
 """Receipts, baskets, weather versions and the monthly backtest against plain Python."""
 
 import os
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations
@@ -64,6 +65,16 @@ def test_receipts_per_hour(spark, folder):
     assert sorted(tuple(r)[:4] for r in receipts.receipts_per_hour(spark, folder).collect()) == want
 
 
+def test_more_lines_make_more_tasks(spark, folder, monkeypatch):
+    want = sorted(tuple(r)[:4] for r in receipts.receipts_per_hour(spark, folder).collect())
+    rows = sum(spark.read.parquet(f"{folder}/{name}.parquet").count() for name in ("shop_sales", "receipt_lines"))
+    monkeypatch.setattr(receipts, "LINES_PER_TASK", rows // 6)
+    hours = receipts.receipts_per_hour(spark, folder)
+    plan = hours._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(transaction_id#\d+L, [78]\), REPARTITION_BY_NUM", plan)) == 1
+    assert sorted(tuple(r)[:4] for r in hours.collect()) == want
+
+
 def test_products_bought_together(spark, folder):
     paid = dict(spark.read.parquet(f"{folder}/receipt_lines.parquet").select("transaction_id", "receipt_id").collect())
     found = defaultdict(set)
