@@ -31,6 +31,9 @@ PER_KEY = 4
 # fewer than one pair of ten thousand, and groups hang together by many pairs.
 ESTIMATE_MARGIN = 0.15
 SURE_PARTS = 60
+# Bits in one of Spark's bitmaps, and how many there are for each id that sets one.
+MAP_BITS = 32_768
+BITS_PER_ID = 16
 
 _edges = np.array([(i << 64) // PARTS for i in range(PARTS)], np.uint64)
 
@@ -83,13 +86,30 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(hashed, f"id {dict(docs.dtypes)['doc_id']}, shingles array<long>")
 
 
+def _maybe_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``docs`` whose id is in ``ids``, and about one in 16 of the others.
+
+    Each id sets one bit of a few bitmaps, which take two bytes an id and are sent to
+    every task, so no text moves.
+    """
+    maps = ids.count() * BITS_PER_ID // MAP_BITS + 1
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(maps * MAP_BITS))
+    part, bit = F.floor(place / MAP_BITS).cast("int"), place % MAP_BITS
+    bitmaps = ids.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return docs.join(F.broadcast(bitmaps), (part == F.col("part")) & found, "left_semi")
+
+
 def _of_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``docs`` whose id is in ``wanted``.
 
-    The ids are written first.  Spark then knows how many there are, and moves the
-    texts only if the ids are too many to be sent to every executor.
+    The ids are written first.  Spark then knows how many there are, and moves texts
+    only if the ids are too many to be sent to every executor.  Most texts that are
+    not wanted stay in place even then.
     """
-    return docs.join(written(wanted.select("doc_id").distinct(), "near-ids"), "doc_id", "left_semi")
+    ids = written(wanted.select("doc_id").distinct(), "near-ids")
+    return _maybe_among(docs, ids).join(ids, "doc_id", "left_semi")
 
 
 def _estimated(a: Column, b: Column) -> Column:
