@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from demandcast.operators import hour_counts
 from demandcast.operators.enrich import join_weather
 from demandcast.operators.landing import dedupe_sales, land_sales, land_weather
-from demandcast.columns import ENRICHED_COLUMNS
+from demandcast.columns import ENRICHED_COLUMNS, SALES_COLUMNS
 from demandcast.session import output_path
 from demandcast.sources.sinks import (
     can_stay_in_place,
@@ -25,13 +25,24 @@ from demandcast.sources.sinks import (
 )
 from demandcast.sources.tables import read_sales, read_weather_export
 
-# Session setting: when "true", jobs read the enriched table that
-# ``enrich_sales_with_weather`` wrote instead of joining the raw inputs
-# again.  The refresh job turns it on after writing that table.
+# Session setting: when "true", jobs read the tables that ``land_sales_lines``
+# and ``enrich_sales_with_weather`` wrote instead of parsing and joining the raw
+# inputs again.  The refresh job turns it on after writing those tables.
 REUSE_ENRICHED_CONF = "demandcast.enriched.reuse"
 
 
+def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The table ``name`` written last, if stored tables are to be read and it is complete."""
+    if spark.conf.get(REUSE_ENRICHED_CONF, "false") != "true":
+        return None
+    return current_table(spark, output_path(spark, data_dir, name))
+
+
 def landed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid sales lines, parsed from the raw input or read from the landed table."""
+    table = _stored(spark, data_dir, "landed/sales_lines")
+    if table is not None:
+        return table.select(*SALES_COLUMNS, "sold_at", "hour_ts")
     return land_sales(read_sales(spark, data_dir)).valid
 
 
@@ -45,10 +56,9 @@ def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     Joined from the raw inputs, or, when ``demandcast.enriched.reuse`` is
     on and a committed enriched table exists, read from that table.
     """
-    if spark.conf.get(REUSE_ENRICHED_CONF, "false") == "true":
-        table = current_table(spark, output_path(spark, data_dir, "enriched/sales"))
-        if table is not None:
-            return table.select(*ENRICHED_COLUMNS)
+    table = _stored(spark, data_dir, "enriched/sales")
+    if table is not None:
+        return table.select(*ENRICHED_COLUMNS)
     return join_weather(landed_sales(spark, data_dir), landed_weather(spark, data_dir))
 
 

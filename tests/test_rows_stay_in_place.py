@@ -90,3 +90,15 @@ def test_csv_files_are_bounded(spark, tmp_path, monkeypatch):
     sinks.write_csv_table(spark.range(95).coalesce(1), str(tmp_path / "csv"))
     assert len(glob.glob(f"{tmp_path}/csv/*.csv")) == 10
     assert sinks.read_csv_table(spark, str(tmp_path / "csv"), "id long").count() == 95
+
+
+def test_stored_lines_are_not_parsed_again(spark, tables):
+    parsed = preparation.landed_sales(spark, tables)
+    stored = preparation.land_sales_lines(spark, tables)
+    spark.conf.set(preparation.REUSE_ENRICHED_CONF, "true")
+    try:
+        again = preparation.landed_sales(spark, tables)
+    finally:
+        spark.conf.unset(preparation.REUSE_ENRICHED_CONF)
+    assert sorted(again.inputFiles()) == sorted(stored.inputFiles())
+    assert again.columns == parsed.columns and sorted(again.collect()) == sorted(parsed.collect())
