@@ -3,25 +3,27 @@
 Every row gets a 64-bit hash of the seed and its key columns; the test part is
 the ``ceil(fraction * n)`` rows with the smallest hashes.  The largest of them is
 found by radix selection: a histogram of the leading bits tells which bucket it
-lies in, and only the rows of that bucket are counted by the bits after those.
-One comparison then labels every row, without a sort, a shuffle or a join.
+lies in, and only the rows of that bucket are looked at more closely.  One
+comparison then labels every row, without a sort, a shuffle or a join.
 
-Copies share their hash.  Where the cut falls among copies, the same selection on
-a second hash, of the row's place in the input, takes exactly as many as needed.
+Copies share their hash.  Where the cut falls among copies, a second hash, of the
+row's place in the input, tells which of them to take, so their number is exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.operators.series import test_count_of
 
-# Bits told apart in each round, and the number of rows whose hashes may be counted one by one.
-ROUND_BITS = 16
-FEW_ROWS = 1 << ROUND_BITS
+# Bits told apart in each round.  Every task sends one count per bucket, so more bits mean more shuffled rows.
+ROUND_BITS = 12
+# Rows whose hashes the driver may compare one by one.
+FEW_ROWS = 1 << 16
 HASH, PLACE = "_split_hash", "_split_place"
 
 
@@ -30,32 +32,37 @@ def seeded_hash(seed: int, cols: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(f"split-seed:{seed}"), *[F.col(c) for c in cols])
 
 
-def _bucket_counts(hashes: DataFrame, shift: int) -> list[tuple[int, int]]:
-    """(leading bits, rows) in order; at most ``2 ** ROUND_BITS`` or ``FEW_ROWS`` entries."""
-    leading = F.shiftright(HASH, shift).alias("_bucket")
-    return sorted(tuple(r) for r in hashes.groupBy(leading).count().collect())
-
-
-def smallest_hashes(hashes: DataFrame, wanted) -> tuple[int, int, int] | None:
-    """(h, taken, copies): the smallest rows are those below ``h`` and ``taken`` of its ``copies``.
+def last_of_smallest(rows: DataFrame, wanted: Callable[[int], int]) -> tuple[int, int | None] | None:
+    """Hash of the last of the smallest rows, and its place if only some copies of it belong to them.
 
     ``wanted`` gives their number from the number of all rows; None when it is 0.
+    All rows are read twice, however many there are and wherever the cut falls:
+    when the bucket of the cut takes further rounds, its hashes are kept.
     """
-    shift = 64 - ROUND_BITS
-    counts = _bucket_counts(hashes, shift)
-    missing = wanted(sum(rows for _, rows in counts))
-    if not missing:
-        return None
-    while True:
-        for bucket, rows in counts:
-            if missing <= rows:
+    missing, kept = None, None
+    shifts = [max(s, 0) for s in range(64 - ROUND_BITS, -ROUND_BITS, -ROUND_BITS)]
+    for key, shift in [(k, s) for k in (HASH, PLACE) for s in shifts]:
+        leading = F.shiftright(key, shift)
+        counts = sorted(tuple(r) for r in rows.groupBy(leading.alias("_bucket")).count().collect())
+        if missing is None:
+            missing = wanted(sum(n for _, n in counts))
+            if not missing:
+                return None
+        for bucket, n in counts:
+            if missing <= n:
                 break
-            missing -= rows
-        if not shift:
-            return bucket, missing, rows
-        hashes = hashes.where(F.shiftright(HASH, shift) == bucket)
-        shift = shift - ROUND_BITS if rows > FEW_ROWS else 0
-        counts = _bucket_counts(hashes, shift)
+            missing -= n
+        rows = rows.where(leading == bucket)
+        if n <= FEW_ROWS:
+            break
+        if kept is None:
+            kept = rows = rows.persist(StorageLevel.DISK_ONLY)
+    smallest = sorted(tuple(r) for r in rows.collect())
+    if kept is not None:
+        kept.unpersist()
+    h, place = smallest[missing - 1]
+    some = key == PLACE or (h, place) != max(r for r in smallest if r[0] == h)
+    return h, place if some else None
 
 
 def seeded_split(
@@ -71,14 +78,12 @@ def seeded_split(
     number of them that goes to test is exact.
     """
     hashed = df.withColumn(HASH, seeded_hash(seed, list(key_cols)))
-    cut = smallest_hashes(hashed.select(HASH), lambda n: test_count_of(n, test_fraction))
+    placed = hashed.withColumn(PLACE, F.xxhash64(F.monotonically_increasing_id()))
+    cut = last_of_smallest(placed.select(HASH, PLACE), lambda n: test_count_of(n, test_fraction))
     if cut is None:
         return df.withColumn("split", F.lit("train"))
-    h, taken, copies = cut
+    h, place = cut
     test = F.col(HASH) <= h
-    if taken < copies:
-        hashed = hashed.withColumn(PLACE, F.xxhash64(F.monotonically_increasing_id()))
-        places = hashed.where(F.col(HASH) == h).select(F.col(PLACE).alias(HASH))
-        last, _, _ = smallest_hashes(places, lambda n: taken)
-        test = (F.col(HASH) < h) | ((F.col(HASH) == h) & (F.col(PLACE) <= last))
+    if place is not None:
+        hashed, test = placed, (F.col(HASH) < h) | ((F.col(HASH) == h) & (F.col(PLACE) <= place))
     return hashed.withColumn("split", F.when(test, "test").otherwise("train")).select(*df.columns, "split")

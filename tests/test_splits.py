@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from demandcast.operators import splits
 from demandcast.operators.series import chronological_split, lag_and_rolling_mean
 from demandcast.operators.splits import seeded_split
 
@@ -89,3 +90,27 @@ def test_exact_size_with_null_keys_in_cut_bucket(spark):
         tuple(r) for r in d.filter("split = 'test'").groupBy("a", "b", "c").count().collect()
     )
     assert per_key(out) == per_key(again)
+
+
+@pytest.mark.parametrize("few_rows", [1 << 16, 20])
+@pytest.mark.parametrize("copies", [1, 3, 2000])
+def test_a_split_reads_its_input_twice(spark, monkeypatch, copies, few_rows):
+    """However many rows share the hash at the cut, and however many rounds the selection takes."""
+    monkeypatch.setattr(splits, "FEW_ROWS", few_rows)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    n = 2000
+    df = spark.range(n).select(F.floor(F.col("id") / copies).alias("key")).mapInPandas(counted, "key long")
+    out = seeded_split(df, ["key"])
+    assert read.value == 2 * n
+    assert out.where("split = 'test'").count() == n // 5
+
+
+def test_split_of_no_rows(spark):
+    out = seeded_split(spark.range(0), ["id"])
+    assert out.columns == ["id", "split"] and out.isEmpty()
