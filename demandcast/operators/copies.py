Count sales ids in tasks of bounded size when a batch is merged

Symptom: merge_sales_batch_upsert spilled to disk while it looked for repeated transaction ids.
Evidence: Ids were counted before the shuffle, where each task held all ids of its files though nearly all come once. After it, small shuffle files were joined until a task held millions of ids. With 128 MB input splits and a 1.8 GB heap for two tasks, both stages spilled.
Fix: Deal ids to tasks of 700,000 each, so more lines make more tasks, and count only ids with very many copies before the shuffle. Ids are read from the raw lines, whose times need no parsing for that.
Effect: at 1 GB of input CPU 2343 -> 2052 s, shuffle 0.79 -> 0.72 GB, spill 0.92 -> 0.00 GB, read 8.67 -> 8.65 GB, longest task 40 -> 32 s, peak JVM execution memory of a task 705 -> 168 MB; at 6 GB of input CPU 11998 -> 10888 s, shuffle 4.72 -> 4.35 GB, spill 5.95 -> 0.00 GB, read 51.94 -> 51.81 GB, longest task 41 -> 35 s, peak JVM execution memory of a task 1074 -> 808 MB; with hot keys, at 1 GB of input CPU 2316 -> 2070 s, shuffle 0.79 -> 0.72 GB, spill 0.92 -> 0.00 GB, read 8.67 -> 8.65 GB, longest task 40 -> 35 s, peak JVM execution memory of a task 705 -> 168 MB.

@@ -7,6 +7,8 @@ the repeated ones are gathered.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +17,39 @@ from demandcast.sources.sinks import write_and_read
 ID = "transaction_id"
 # Repeated ids that every executor can hold, at some 60 bytes each.
 MOST_SENT = 6_000_000
+# Ids that one task counts, at some 170 bytes each.
+IDS_PER_TASK = 700_000
+# Parts in which ids are counted to find those with very many copies.
+PARTS = 4096
+
+
+def repeated_ids(ids: DataFrame) -> DataFrame:
+    """The ids that come more than once.
+
+    Most ids come once, so counting them before the shuffle would only fill memory.
+    They are dealt to as many tasks as their number needs instead.  An id with very
+    many copies crowds its part of the ids; such parts are counted before the shuffle.
+    """
+    part = F.pmod(F.xxhash64(ID), F.lit(PARTS))
+    sizes = dict(tuple(r) for r in ids.groupBy(part.alias("part")).count().collect())
+    rows = sum(sizes.values())
+    crowded = [p for p, n in sizes.items() if n - rows / PARTS > IDS_PER_TASK]
+    found = _more_than_once(ids.where(~part.isin(crowded)).repartition(max(1, math.ceil(rows / IDS_PER_TASK)), ID))
+    return found.unionByName(_more_than_once(ids.where(part.isin(crowded)))) if crowded else found
+
+
+def _more_than_once(ids: DataFrame) -> DataFrame:
+    return ids.groupBy(ID).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select(ID)
+
 
+def one_row_per_id(rows: DataFrame, work_path: str, source: DataFrame | None = None) -> DataFrame:
+    """``rows`` with one copy of each ``transaction_id``; the repeated ids are written below ``work_path``.
 
-def one_row_per_id(rows: DataFrame, work_path: str) -> DataFrame:
-    """``rows`` with one copy of each ``transaction_id``; the repeated ids are written below ``work_path``."""
-    repeated = rows.groupBy(ID).agg(F.count(F.lit(1)).alias("copies")).where(f"copies > 1 AND {ID} IS NOT NULL")
-    repeated = write_and_read(rows.sparkSession, repeated.select(ID), work_path)
+    ``source`` may name a table that has all ids of ``rows``, and perhaps more, and is
+    cheaper to read, such as the lines before they were parsed.
+    """
+    ids = (rows if source is None else source).select(ID).where(F.col(ID).isNotNull())
+    repeated = write_and_read(rows.sparkSession, repeated_ids(ids), work_path)
     if repeated.count() > MOST_SENT:
         return rows.dropDuplicates([ID])
     repeated = F.broadcast(repeated)

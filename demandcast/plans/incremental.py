@@ -50,7 +50,7 @@ def merge_sales_batch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = source.select(*SALES_COLUMNS)
         landed = land_sales(rows)
         _write_quarantine(landed.quarantine, f"{base}/quarantine", b)
-        updates = one_row_per_id(landed.valid, f"{base}/repeated_ids").withColumn(
+        updates = one_row_per_id(landed.valid, f"{base}/repeated_ids", rows).withColumn(
             "id_bucket", F.pmod(F.xxhash64("transaction_id"), F.lit(ID_BUCKETS)).cast("int")
         )
         merge_batch(spark, table, f"{base}/staging/batch={b}", updates, "id_bucket",

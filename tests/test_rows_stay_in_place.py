@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcast.columns import SALES_SCHEMA, WEATHER_EXPORT_SCHEMA
+from demandcast.operators import copies
 from demandcast.plans import deliveries, incremental, preparation, products, splits
 from demandcast.session import OUTPUT_DIR_CONF, output_path
 from demandcast.sources import sinks
@@ -77,14 +78,36 @@ def test_full_days_are_written_where_the_rows_are(spark, tables, monkeypatch, op
 
 
 def test_many_repeated_ids_give_the_same_rows(spark, tables, monkeypatch):
-    from demandcast.operators import copies
-
     few = preparation.dedupe_sales_lines(spark, tables)
     monkeypatch.setattr(copies, "MOST_SENT", 0)
     many = preparation.dedupe_sales_lines(spark, tables)
     assert few.exceptAll(many).isEmpty() and many.count() == FILES * ROWS
 
 
+def test_ids_are_counted_in_bounded_tasks(spark, monkeypatch):
+    """No task holds more ids when there are more of them, also where one id has most of the rows."""
+    monkeypatch.setattr(copies, "IDS_PER_TASK", 100)
+    ids = spark.range(2000).select(F.when(F.col("id") % 100 == 7, 7).otherwise(F.col("id")).alias("transaction_id"))
+    hot = spark.range(3000).select(F.lit(11).cast("long").alias("transaction_id"))
+    before_sending = lambda df: df._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+    found = copies.repeated_ids(ids)
+    assert "partial_count" not in before_sending(found)
+    assert found.rdd.getNumPartitions() == 20
+    assert [r[0] for r in found.collect()] == [7]
+    both = copies.repeated_ids(ids.union(hot))
+    assert "partial_count" in before_sending(both)
+    assert sorted(r[0] for r in both.collect()) == [7, 11]
+
+
+def test_null_ids_and_invalid_copies(spark, tmp_path):
+    """Rows without an id count as copies of each other; ids repeated only in the source change nothing."""
+    rows = spark.createDataFrame([(None, 1), (None, 1), (1, 2), (2, 3), (2, 3)], "transaction_id long, x int")
+    source = rows.union(spark.createDataFrame([(1, 2), (3, 4), (3, 4)], rows.schema))
+    for ids in (None, source):
+        got = copies.one_row_per_id(rows, str(tmp_path / "ids"), ids).collect()
+        assert sorted((r[0] or 0, r[1]) for r in got) == [(0, 1), (1, 2), (2, 3)]
+
+
 def test_csv_files_are_bounded(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 10)
     sinks.write_csv_table(spark.range(95).coalesce(1), str(tmp_path / "csv"))
