Find repeated sales ids without parsing lines when products are repaired

Symptom: repair_sales_lines spilled to disk while it looked for repeated transaction ids, and parsed every line's time to do so.
Evidence: Its tasks held all ids of their files at once, with 128 MB input splits and a 1.8 GB heap for two tasks. The count of ids now runs in tasks of bounded size, as in the sales merge, but still read parsed lines, twice.
Fix: Read the ids from the raw lines, a single column. An id repeated only there changes nothing in the result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1988 -> 1883 s, shuffle 0.84 -> 0.78 GB, spill 0.92 -> 0.00 GB, read 7.66 -> 7.63 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 705 -> 168 MB; at 6 GB of input CPU 10474 -> 9846 s, shuffle 5.07 -> 4.70 GB, spill 6.13 -> 0.00 GB, read 45.93 -> 45.80 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 808 -> 808 MB; with hot keys, at 1 GB of input CPU 2216 -> 1918 s, shuffle 0.84 -> 0.78 GB, spill 0.92 -> 0.00 GB, read 7.66 -> 7.63 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 705 -> 168 MB.

@@ -20,9 +20,10 @@ def repair_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     Spellings, Unicode forms and gaps otherwise split a product's demand.  The
     product table is written too, and lines that do not parse go to quarantine.
     """
-    landed = land_sales(read_sales(spark, data_dir))
+    sales = read_sales(spark, data_dir)
+    landed = land_sales(sales)
     write_table(landed.quarantine, output_path(spark, data_dir, "quarantine/sales_lines"))
-    lines = one_row_per_id(landed.valid, output_path(spark, data_dir, "repaired/repeated_ids"))
+    lines = one_row_per_id(landed.valid, output_path(spark, data_dir, "repaired/repeated_ids"), sales)
     found = product_names(lines)
     # As files, both tables have a known size, by which Spark chooses how to join them.
     names = ProductNames(

@@ -125,3 +125,16 @@ def test_stored_lines_are_not_parsed_again(spark, tables):
         spark.conf.unset(preparation.REUSE_ENRICHED_CONF)
     assert sorted(again.inputFiles()) == sorted(stored.inputFiles())
     assert again.columns == parsed.columns and sorted(again.collect()) == sorted(parsed.collect())
+
+
+@pytest.mark.parametrize("job", [incremental.merge_sales_batch_upsert, products.repair_sales_lines])
+def test_repeated_ids_are_found_without_parsing_lines(spark, tables, monkeypatch, job):
+    find, plans = copies.repeated_ids, []
+
+    def noted(ids):
+        plans.append(ids._jdf.queryExecution().optimizedPlan().toString())
+        return find(ids)
+
+    monkeypatch.setattr(copies, "repeated_ids", noted)
+    job(spark, tables)
+    assert len(plans) == 1 and "RLIKE" not in plans[0]
